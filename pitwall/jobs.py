@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.config import DEFAULT_PARAMS, Params
-from pitwall.plans import audits, clean, constructors, countries, drivers, model, report
+from pitwall.plans import audits, clean, constructors, countries, drivers, model, report, stores
+from pitwall.session import fresh_folder
 from pitwall.sources import Tables, read_tables
 from pitwall.sources import required_columns_check as _required_columns_check
 
@@ -109,3 +110,25 @@ choropleth_top_driver = _job(report.choropleth_top_driver)
 bump_data = _job(report.bump_data)
 animation_data = _job(report.animation_data)
 report_document = _job(report.report_document)
+
+
+def enriched_results_store(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, table_path: str | None = None
+) -> DataFrame:
+    """Write the enriched results as a season-split table and read it back.
+
+    Without `table_path`, a new folder below the checkpoint root is used.
+    """
+    target = table_path or fresh_folder(spark, "enriched_results")
+    return stores.store_enriched_results(read_tables(spark, path), target, params)
+
+
+def report_json_sink(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, file_path: str | None = None
+) -> DataFrame:
+    """Write the report document as one JSON file; return its size and key count.
+
+    Without `file_path`, the file goes to a new folder below the checkpoint root.
+    """
+    target = file_path or f"{fresh_folder(spark, 'report')}/report.json"
+    return stores.write_report(read_tables(spark, path), target, params)

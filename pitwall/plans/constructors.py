@@ -64,12 +64,16 @@ def constructor_points_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> Data
 def _round_rows(t: Tables, p: Params) -> DataFrame:
     """One standing per (year, constructorId, round): most points, then the
     smaller position."""
-    return best_row_per_group(
-        enriched_constructor_standings(t, p),
-        ["year", "constructorId", "round"],
-        [("points", "desc"), ("position", "asc"), ("constructorStandingsId", "asc")],
-        ["points", "position"],
-    )
+
+    def build() -> DataFrame:
+        return best_row_per_group(
+            enriched_constructor_standings(t, p),
+            ["year", "constructorId", "round"],
+            [("points", "desc"), ("position", "asc"), ("constructorStandingsId", "asc")],
+            ["points", "position"],
+        )
+
+    return t.shared_frame(("constructor_round_rows", p), build)
 
 
 def _final_rows(round_rows: DataFrame) -> DataFrame:

@@ -28,9 +28,12 @@ def driver_country_codes(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def results_with_country(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Enriched results that have a country code, with the code as iso3."""
-    return enriched_results(t, p).withColumn("iso3", iso3_of("nationality")).where(
-        F.col("iso3").isNotNull()
-    )
+
+    def build() -> DataFrame:
+        coded = enriched_results(t, p).withColumn("iso3", iso3_of("nationality"))
+        return coded.where(F.col("iso3").isNotNull())
+
+    return t.shared_frame(("results_with_country", p), build)
 
 
 def _measures(p: Params) -> list[Column]:

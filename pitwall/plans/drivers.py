@@ -27,12 +27,16 @@ def final_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
     Several rows for that race: most points, then most wins.
     """
-    return best_row_per_group(
-        enriched_driver_standings(t, p),
-        ["year", "driverId"],
-        [("raceId", "desc"), ("points", "desc"), ("wins", "desc"), ("driverStandingsId", "asc")],
-        ["raceId", "driver", "points", "wins"],
-    )
+
+    def build() -> DataFrame:
+        return best_row_per_group(
+            enriched_driver_standings(t, p),
+            ["year", "driverId"],
+            [("raceId", "desc"), ("points", "desc"), ("wins", "desc"), ("driverStandingsId", "asc")],
+            ["raceId", "driver", "points", "wins"],
+        )
+
+    return t.shared_frame(("final_driver_standings", p), build)
 
 
 def _top_driver_ids(final: DataFrame, p: Params) -> DataFrame:

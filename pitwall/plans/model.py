@@ -64,6 +64,10 @@ def _results_with_drivers(t: Tables, p: Params) -> DataFrame:
 def enriched_results(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Cleaned results of the selected seasons with race, driver and constructor
     attributes; rows of under-age drivers removed."""
+    return t.shared_frame(("enriched_results", p), lambda: _enriched_results(t, p))
+
+
+def _enriched_results(t: Tables, p: Params) -> DataFrame:
     constructors = t.constructors.select("constructorId", F.col("name").alias("constructor"))
     joined = _results_with_drivers(t, p).join(constructors, "constructorId", "left")
     return joined.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age)).select(
@@ -75,6 +79,10 @@ def enriched_results(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 def enriched_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Cleaned driver standings of the selected seasons with year, round and
     driver name; rows of under-age drivers removed."""
+    return t.shared_frame(("enriched_driver_standings", p), lambda: _enriched_driver_standings(t, p))
+
+
+def _enriched_driver_standings(t: Tables, p: Params) -> DataFrame:
     races = selected_races(t, p).select("raceId", "year", "round")
     drivers = clean_drivers(t.drivers).select("driverId", "driver", "birth_year")
     joined = (
@@ -90,6 +98,12 @@ def enriched_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFram
 def enriched_constructor_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Cleaned constructor standings of the selected seasons with year, round
     and constructor name."""
+    return t.shared_frame(
+        ("enriched_constructor_standings", p), lambda: _enriched_constructor_standings(t, p)
+    )
+
+
+def _enriched_constructor_standings(t: Tables, p: Params) -> DataFrame:
     races = selected_races(t, p).select("raceId", "year", "round")
     constructors = t.constructors.select("constructorId", F.col("name").alias("constructor"))
     return (

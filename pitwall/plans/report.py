@@ -213,6 +213,7 @@ def report_document(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     non-ASCII unescaped); the twelve one-row parts are unioned and folded into
     one object in key order, which needs no join between them.
     """
+    t = t.for_many_analyses()
     parts = [_json(df, key, i) for i, (key, df) in enumerate(report_parts(t, p))]
     pieces = reduce(DataFrame.unionByName, parts)
     members = F.transform(

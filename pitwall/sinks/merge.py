@@ -1,0 +1,79 @@
+"""A keyed table that batches are merged into, one immutable snapshot per batch.
+
+Merging a batch writes a new snapshot: the previous snapshot's rows whose
+key is not in the batch, plus the batch's best row per key. A snapshot is
+visible once Spark has committed it (its `_SUCCESS` marker). Batches carry
+an id; a batch whose id is already committed is skipped, so rerunning a
+stopped sequence of merges leaves the same table, and merging the same batch
+contents again under a new id changes nothing either. Nothing is deleted:
+earlier snapshots stay readable as the table's history.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitwall.operators import best_row_per_group
+from pitwall.sinks.files import FileSystem
+
+_PREFIX = "batch="
+
+
+def _snapshot_name(batch_id: int) -> str:
+    return f"{_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
+
+
+def committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Committed snapshot folder of every merged batch id."""
+    fs = FileSystem(spark, table_path)
+    out: dict[int, str] = {}
+    for name in sorted(fs.children(table_path)):
+        if not name.startswith(_PREFIX):
+            continue
+        folder = f"{table_path}/{name}"
+        if fs.exists(f"{folder}/_SUCCESS"):
+            out.setdefault(int(name[len(_PREFIX):].split("-")[0]), folder)
+    return out
+
+
+def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The table as of its latest committed batch, or None when it is empty."""
+    batches = committed_batches(spark, table_path)
+    if not batches:
+        return None
+    return spark.read.parquet(batches[max(batches)])
+
+
+def merge_batch(
+    table_path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    prefer: Sequence[tuple[str, str]],
+    batch_id: int,
+) -> bool:
+    """Merge `batch` into the table by `keys`; returns False if already merged.
+
+    Within the batch, the row sorting first under `prefer` stands for its
+    key; it replaces the table's row of the same key, and new keys are
+    inserted.
+    """
+    spark = batch.sparkSession
+    done = committed_batches(spark, table_path)
+    if batch_id in done:
+        return False
+    columns = batch.columns
+    best = best_row_per_group(batch, keys, prefer, [c for c in columns if c not in keys]).select(
+        *columns
+    )
+    earlier = [b for b in done if b < batch_id]
+    if earlier:
+        current = spark.read.parquet(done[max(earlier)]).select(*columns)
+        kept = current.join(best.select(*keys), list(keys), "left_anti")
+        merged = kept.unionByName(best)
+    else:
+        merged = best
+    merged.write.parquet(f"{table_path}/{_snapshot_name(batch_id)}")
+    return True

@@ -9,8 +9,10 @@ nulls; the columns no job can do without are checked separately by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,10 +35,38 @@ class Tables:
     constructors: DataFrame
     driver_standings: DataFrame
     constructor_standings: DataFrame
+    shared: dict = field(default_factory=dict, compare=False, repr=False)
+    persist_shared: bool = False
 
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def shared_frame(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+        """An intermediate built once per Tables and reused by every analysis.
+
+        Reusing one DataFrame object lets Spark share its exchanges; with
+        `persist_shared` the intermediate is also kept (memory, spilling to
+        disk) after its first computation, and is recomputed from lineage
+        if an executor holding it is lost.
+        """
+        if key not in self.shared:
+            df = build()
+            if self.persist_shared:
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            self.shared[key] = df
+        return self.shared[key]
+
+    def for_many_analyses(self) -> "Tables":
+        """A copy whose shared intermediates are persisted: for jobs that run
+        several analyses over the same inputs, such as the report."""
+        return replace(self, shared={}, persist_shared=True)
+
+    def release(self) -> None:
+        """Drop persisted intermediates once the jobs using them are done."""
+        for df in self.shared.values():
+            df.unpersist()
+        self.shared.clear()
+
 
 def _bind(df: DataFrame, table: str) -> DataFrame:
     """Select the known columns of `table` by name and give them their types."""
