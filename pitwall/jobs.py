@@ -13,8 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.config import DEFAULT_PARAMS, Params
+from pitwall import streaming
 from pitwall.plans import audits, clean, constructors, countries, drivers, model, report, stores
 from pitwall.session import fresh_folder
+from pitwall.sinks import FileSystem, read_json_document, read_merged, write_json_document
 from pitwall.sources import Tables, read_tables
 from pitwall.sources import required_columns_check as _required_columns_check
 
@@ -74,6 +76,7 @@ driver_history = _job(drivers.driver_history)
 
 # Constructors
 constructor_wins_per_season = _job(constructors.constructor_wins_per_season)
+constructor_wins_by_season = _job(constructors.constructor_wins_by_season)
 top_constructors = _job(constructors.top_constructors)
 constructor_points_per_season = _job(constructors.constructor_points_per_season)
 final_constructor_standings = _job(constructors.final_constructor_standings)
@@ -132,3 +135,84 @@ def report_json_sink(
     """
     target = file_path or f"{fresh_folder(spark, 'report')}/report.json"
     return stores.write_report(read_tables(spark, path), target, params)
+
+
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.createDataFrame([], schema)
+
+
+def constructor_wins_stream(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, work: str | None = None
+) -> DataFrame:
+    """Stream the results of `path` to the end and return the running wins
+    per season and constructor name.
+
+    `work` holds the output table and the stream's checkpoint; rerunning
+    with the same `work` resumes where the last run stopped.
+    """
+    work = work or fresh_folder(spark, "constructor_wins_stream")
+    query = streaming.constructor_wins_stream(
+        read_tables(spark, path), path, f"{work}/table", f"{work}/checkpoint", params
+    )
+    query.awaitTermination()
+    table = read_merged(spark, f"{work}/table")
+    if table is None:
+        return _empty(spark, "year int, constructor string, wins bigint")
+    return table.select("year", "constructor", "wins")
+
+
+def country_stats_stream(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, work: str | None = None
+) -> DataFrame:
+    """Stream the results of `path` to the end and return the per-season
+    country statistics kept by the stream."""
+    work = work or fresh_folder(spark, "country_stats_stream")
+    query = streaming.country_stats_stream(
+        read_tables(spark, path), path, f"{work}/table", f"{work}/checkpoint", params
+    )
+    query.awaitTermination()
+    table = streaming.jobs.current_country_stats(spark, f"{work}/table")
+    if table is None:
+        return _empty(
+            spark, "year int, iso3 string, points double, wins bigint, drivers bigint, podiums bigint"
+        )
+    return table
+
+
+def live_leaderboard_stream(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, work: str | None = None
+) -> DataFrame:
+    """Stream the driver standings of `path` to the end and return the top
+    drivers after each race as kept by the stream."""
+    work = work or fresh_folder(spark, "live_leaderboard_stream")
+    query = streaming.live_leaderboard_stream(
+        read_tables(spark, path), path, f"{work}/table", f"{work}/checkpoint", params
+    )
+    query.awaitTermination()
+    table = streaming.jobs.current_leaderboard(spark, f"{work}/table")
+    if table is None:
+        return _empty(
+            spark, "raceId bigint, rank int, driverId bigint, driver string, points double, wins bigint"
+        )
+    return table
+
+
+def report_refresh_stream(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, work: str | None = None
+) -> DataFrame:
+    """Stream the three fact tables of `path` to the end, refreshing the
+    report file as they land, and return the final document."""
+    work = work or fresh_folder(spark, "report_refresh_stream")
+    document_path = f"{work}/report.json"
+    t = read_tables(spark, path)
+    queries = streaming.report_refresh_stream(
+        t, path, f"{work}/landing", document_path, f"{work}/checkpoint", params
+    )
+    for query in queries:
+        query.awaitTermination()
+    # Every landed epoch is followed by a refresh that starts after it, so the
+    # file is already current; only an input with no rows at all leaves none.
+    if not FileSystem(spark, document_path).exists(document_path):
+        landed = streaming.jobs.landed_tables(spark, t, f"{work}/landing")
+        write_json_document(report.report_document(landed, params), document_path)
+    return read_json_document(spark, document_path).select("document")

@@ -26,5 +26,5 @@ def write_report(t: Tables, file_path: str, p: Params = DEFAULT_PARAMS) -> DataF
     write_json_document(document, file_path)
     back = read_json_document(document.sparkSession, file_path)
     return back.select(
-        "bytes", F.size(F.json_object_keys(F.trim(F.col("document")))).alias("keys")
+        "bytes", F.size(F.json_object_keys(F.col("document"))).alias("keys")
     )

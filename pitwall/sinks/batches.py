@@ -1,4 +1,13 @@
-"""A keyed table that batches are merged into, one immutable snapshot per batch.
+"""Tables fed batch by batch, each batch committed exactly once.
+
+Two kinds share one layout, a folder per committed batch id:
+
+* a merge table (`merge_batch` / `read_merged`), where every batch writes a
+  new immutable snapshot of the whole keyed table;
+* an append table (`append_batch` / `read_appended`), where every batch adds
+  its rows.
+
+For the merge table:
 
 Merging a batch writes a new snapshot: the previous snapshot's rows whose
 key is not in the batch, plus the batch's best row per key. A snapshot is
@@ -15,6 +24,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pitwall.operators import best_row_per_group
 from pitwall.sinks.files import FileSystem
@@ -77,3 +87,21 @@ def merge_batch(
         merged = best
     merged.write.parquet(f"{table_path}/{_snapshot_name(batch_id)}")
     return True
+
+
+def append_batch(table_path: str, batch: DataFrame, batch_id: int) -> bool:
+    """Add the batch's rows to an append table; returns False if already added."""
+    spark = batch.sparkSession
+    if batch_id in committed_batches(spark, table_path):
+        return False
+    batch.write.parquet(f"{table_path}/{_snapshot_name(batch_id)}")
+    return True
+
+
+def read_appended(spark: SparkSession, table_path: str, schema: StructType | str) -> DataFrame:
+    """Every committed batch of an append table; empty with `schema` (a
+    StructType or DDL string) if none."""
+    folders = list(committed_batches(spark, table_path).values())
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)

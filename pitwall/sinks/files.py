@@ -72,8 +72,11 @@ def write_json_document(document: DataFrame, file_path: str) -> str:
 
 
 def read_json_document(spark: SparkSession, file_path: str) -> DataFrame:
-    """The file as one row: its text as `document`, its size in bytes as `bytes`."""
+    """The file as one row: the document text (without the final newline) as
+    `document`, and the file's size in bytes as `bytes`."""
     text = spark.read.text(file_path, wholetext=True)
+    value = F.col("value")
+    document = F.when(value.endswith("\n"), F.expr("substr(value, 1, length(value) - 1)")).otherwise(value)
     return text.select(
-        F.col("value").alias("document"), F.octet_length("value").cast("bigint").alias("bytes")
+        document.alias("document"), F.octet_length("value").cast("bigint").alias("bytes")
     )

@@ -7,6 +7,7 @@ from pitwall.sources.tables import (
     read_table,
     read_tables,
     required_columns_check,
+    table_schema,
 )
 
 __all__ = [
@@ -16,4 +17,5 @@ __all__ = [
     "read_table",
     "read_tables",
     "required_columns_check",
+    "table_schema",
 ]

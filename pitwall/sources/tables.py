@@ -56,6 +56,11 @@ class Tables:
             self.shared[key] = df
         return self.shared[key]
 
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """A copy with one input replaced (for instance by a stream), sharing
+        no intermediates with this one."""
+        return replace(self, **{name: df}, shared={})
+
     def for_many_analyses(self) -> "Tables":
         """A copy whose shared intermediates are persisted: for jobs that run
         several analyses over the same inputs, such as the report."""
@@ -84,6 +89,11 @@ def _bind(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def table_schema(table: str) -> str:
+    """The fixed schema of an input table as a DDL string."""
+    return ", ".join(f"`{name}` {dtype}" for name, dtype in TABLE_COLUMNS[table])
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read `{path}/{table}.parquet` bound to the table's fixed schema."""
     return _bind(spark.read.parquet(f"{path}/{table}.parquet"), table)
