@@ -15,15 +15,14 @@ from pitwall.operators import asof_expand, best_row_per_group, top_k, top_k_per_
 from pitwall.plans.model import (
     enriched_constructor_standings,
     enriched_results,
+    race_wins,
     season_calendar,
 )
 from pitwall.sources import Tables
 
 
 def _wins_by_name(t: Tables, p: Params) -> DataFrame:
-    wins = enriched_results(t, p).where(
-        (F.col("position") == 1) & F.col("constructor").isNotNull()
-    )
+    wins = race_wins(t, p).where(F.col("constructor").isNotNull())
     return wins.groupBy("year", "constructor").agg(F.count(F.lit(1)).alias("wins"))
 
 
@@ -73,7 +72,7 @@ def _round_rows(t: Tables, p: Params) -> DataFrame:
             ["points", "position"],
         )
 
-    return t.shared_frame(("constructor_round_rows", p), build)
+    return t.shared_frame(("constructor_round_rows", p), build, keep=True)
 
 
 def _final_rows(round_rows: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def final_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
             ["raceId", "driver", "points", "wins"],
         )
 
-    return t.shared_frame(("final_driver_standings", p), build)
+    return t.shared_frame(("final_driver_standings", p), build, keep=True)
 
 
 def _top_driver_ids(final: DataFrame, p: Params) -> DataFrame:

@@ -76,6 +76,50 @@ def _enriched_results(t: Tables, p: Params) -> DataFrame:
     )
 
 
+def driver_seasons(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Race results summed per (year, driverId), with the driver's attributes;
+    driver seasons failing the age rule removed.
+
+    The age rule and the driver's nationality and name only depend on the
+    driver season, so results are aggregated (partially, inside each task)
+    before the driver join, which then handles one row per driver season
+    instead of one per result. Columns: year, driverId, driver, nationality,
+    points, wins, podiums, entries (result rows, repeats included).
+    """
+
+    def build() -> DataFrame:
+        races = selected_races(t, p).select("raceId", "year")
+        pos = F.col("position")
+        per_season = (
+            clean_results(t.results)
+            .join(races, "raceId")
+            .groupBy("year", "driverId")
+            .agg(
+                F.sum("points").alias("points"),
+                F.count_if(pos == 1).alias("wins"),
+                F.count_if(pos.between(1, p.podium_max)).alias("podiums"),
+                F.count(F.lit(1)).alias("entries"),
+            )
+        )
+        drivers = clean_drivers(t.drivers).select("driverId", "driver", "nationality", "birth_year")
+        joined = per_season.join(drivers, "driverId", "left")
+        return joined.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age)).select(
+            "year", "driverId", "driver", "nationality", "points", "wins", "podiums", "entries"
+        )
+
+    return t.shared_frame(("driver_seasons", p), build, keep=True)
+
+
+def race_wins(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Enriched results with position 1. The filter is pushed below the joins,
+    so only winning rows are joined to races, drivers and constructors."""
+
+    def build() -> DataFrame:
+        return enriched_results(t, p).where(F.col("position") == 1)
+
+    return t.shared_frame(("race_wins", p), build, keep=True)
+
+
 def enriched_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Cleaned driver standings of the selected seasons with year, round and
     driver name; rows of under-age drivers removed."""

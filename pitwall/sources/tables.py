@@ -41,17 +41,20 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
-    def shared_frame(self, key: tuple, build: Callable[[], DataFrame]) -> DataFrame:
+    def shared_frame(
+        self, key: tuple, build: Callable[[], DataFrame], keep: bool = False
+    ) -> DataFrame:
         """An intermediate built once per Tables and reused by every analysis.
 
-        Reusing one DataFrame object lets Spark share its exchanges; with
-        `persist_shared` the intermediate is also kept (memory, spilling to
-        disk) after its first computation, and is recomputed from lineage
-        if an executor holding it is lost.
+        Reusing one DataFrame object lets Spark share its exchanges. With
+        `persist_shared`, intermediates marked `keep` (small aggregates, not
+        whole fact tables, whose filters must still reach the scans) are also
+        kept in memory, spilling to disk, after their first computation, and
+        are recomputed from lineage if an executor holding them is lost.
         """
         if key not in self.shared:
             df = build()
-            if self.persist_shared:
+            if keep and self.persist_shared:
                 df = df.persist(StorageLevel.MEMORY_AND_DISK)
             self.shared[key] = df
         return self.shared[key]
