@@ -24,9 +24,9 @@ def canonical(value):
     if isinstance(value, int):
         return value
     if isinstance(value, dict):
-        return ("map", tuple(sorted((canonical(k), canonical(v)) for k, v in value.items())))
+        return ("map", tuple(sorted(((canonical(k), canonical(v)) for k, v in value.items()), key=repr)))
     if hasattr(value, "asDict"):
-        return tuple(canonical(v) for v in value)
+        return canonical(value.asDict())
     if isinstance(value, (list, tuple)):
         return tuple(canonical(v) for v in value)
     if isinstance(value, (datetime.date, datetime.datetime)):
@@ -35,7 +35,7 @@ def canonical(value):
 
 
 def canonical_rows(rows: Iterable) -> list:
-    return sorted((tuple(canonical(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(canonical(v) for v in tuple(r)) for r in rows), key=repr)
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list]:
