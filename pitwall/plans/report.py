@@ -211,9 +211,11 @@ def report_document(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
     Each key's value is serialised by Spark's JSON writer (nulls written,
     non-ASCII unescaped); the twelve one-row parts are unioned and folded into
-    one object in key order, which needs no join between them.
+    one object in key order, which needs no join between them. The parts
+    share their intermediates as the same DataFrames, so Spark computes each
+    shared exchange once; pass `t.for_many_analyses()` to also keep them
+    persisted, and `release()` it afterwards.
     """
-    t = t.for_many_analyses()
     parts = [_json(df, key, i) for i, (key, df) in enumerate(report_parts(t, p))]
     pieces = reduce(DataFrame.unionByName, parts)
     members = F.transform(
