@@ -17,7 +17,7 @@ from pitwall import streaming
 from pitwall.plans import audits, clean, constructors, countries, drivers, model, report, stores
 from pitwall.session import fresh_folder
 from pitwall.sinks import FileSystem, read_json_document, read_merged, write_json_document
-from pitwall.sources import Tables, read_tables
+from pitwall.sources import Tables, ensure_required_columns, read_tables
 from pitwall.sources import required_columns_check as _required_columns_check
 
 Plan = Callable[[Tables, Params], DataFrame]
@@ -216,3 +216,19 @@ def report_refresh_stream(
         landed = streaming.jobs.landed_tables(spark, t, f"{work}/landing")
         write_json_document(report.report_document(landed, params), document_path)
     return read_json_document(spark, document_path).select("document")
+
+
+def championship_report(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, file_path: str | None = None
+) -> DataFrame:
+    """The whole batch job: check the inputs, build the report, write it as
+    one JSON file and return the written document (one row, `document`).
+
+    Stops before any analysis when an input lacks a required column. Without
+    `file_path`, the file goes to a new folder below the checkpoint root;
+    rerunning with the same `file_path` replaces the file with the same bytes.
+    """
+    ensure_required_columns(spark, path)
+    target = file_path or f"{fresh_folder(spark, 'report')}/report.json"
+    write_json_document(report.report_document(read_tables(spark, path), params), target)
+    return read_json_document(spark, target).select("document")

@@ -61,7 +61,9 @@ def write_json_document(document: DataFrame, file_path: str) -> str:
     """
     spark = document.sparkSession
     staging = f"{file_path}.staging-{uuid.uuid4().hex}"
-    document.select(F.col("document").alias("value")).coalesce(1).write.text(staging)
+    # repartition, not coalesce: a coalesce would pull the whole upstream
+    # stage into one task; the shuffle moves only the one-row document.
+    document.select(F.col("document").alias("value")).repartition(1).write.text(staging)
     fs = FileSystem(spark, staging)
     parts = [n for n in fs.children(staging) if n.startswith("part-")]
     if len(parts) != 1:
