@@ -1,21 +1,19 @@
 """Tables fed batch by batch, each batch committed exactly once.
 
-Two kinds share one layout, a folder per committed batch id:
-
-* a merge table (`merge_batch` / `read_merged`), where every batch writes a
-  new immutable snapshot of the whole keyed table;
-* an append table (`append_batch` / `read_appended`), where every batch adds
-  its rows.
-
-For the merge table:
-
-Merging a batch writes a new snapshot: the previous snapshot's rows whose
-key is not in the batch, plus the batch's best row per key. A snapshot is
-visible once Spark has committed it (its `_SUCCESS` marker). Batches carry
-an id; a batch whose id is already committed is skipped, so rerunning a
-stopped sequence of merges leaves the same table, and merging the same batch
-contents again under a new id changes nothing either. Nothing is deleted:
-earlier snapshots stay readable as the table's history.
+Both kinds keep one folder per committed batch id (`batch=<id>-<uuid>`,
+visible once Spark has written its `_SUCCESS` marker). A batch whose id is
+already committed is skipped, so rerunning a stopped sequence of batches, or
+replaying a stream epoch, leaves the same table. Nothing is deleted: earlier
+batch folders stay readable as the table's history.
+
+* An append table (`append_batch` / `read_appended`) adds each batch's rows.
+* A merge table (`merge_batch` / `read_merged`) is keyed. Its rows are
+  split into partitions by an expression of the key (a season, or a hash
+  bucket). A batch rewrites only the partitions it touches: their earlier
+  rows whose key is not in the batch, plus the batch's best row per key.
+  The table is, for every partition, its version in the latest batch that
+  touched it. A batch therefore costs the size of the partitions it touches,
+  not of the whole table.
 """
 
 from __future__ import annotations
@@ -23,21 +21,23 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitwall.operators import best_row_per_group
 from pitwall.sinks.files import FileSystem
 
 _PREFIX = "batch="
+_PART = "_part"
 
 
-def _snapshot_name(batch_id: int) -> str:
-    return f"{_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
+def _batch_folder(table_path: str, batch_id: int) -> str:
+    return f"{table_path}/{_PREFIX}{batch_id:012d}-{uuid.uuid4().hex}"
 
 
 def committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
-    """Committed snapshot folder of every merged batch id."""
+    """Committed folder of every batch id, in ascending id order."""
     fs = FileSystem(spark, table_path)
     out: dict[int, str] = {}
     for name in sorted(fs.children(table_path)):
@@ -46,15 +46,29 @@ def committed_batches(spark: SparkSession, table_path: str) -> dict[int, str]:
         folder = f"{table_path}/{name}"
         if fs.exists(f"{folder}/_SUCCESS"):
             out.setdefault(int(name[len(_PREFIX):].split("-")[0]), folder)
-    return out
+    return dict(sorted(out.items()))
+
+
+def _latest_partitions(spark: SparkSession, table_path: str, below: int | None = None) -> dict[str, str]:
+    """Folder of the latest version of every partition (optionally from
+    batches with an id below `below`)."""
+    fs = FileSystem(spark, table_path)
+    latest: dict[str, str] = {}
+    for batch_id, folder in committed_batches(spark, table_path).items():
+        if below is not None and batch_id >= below:
+            continue
+        for name in fs.children(folder):
+            if name.startswith(f"{_PART}="):
+                latest[name[len(_PART) + 1:]] = f"{folder}/{name}"
+    return latest
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The table as of its latest committed batch, or None when it is empty."""
-    batches = committed_batches(spark, table_path)
-    if not batches:
+    """The merge table as of its latest committed batch, or None when empty."""
+    latest = _latest_partitions(spark, table_path)
+    if not latest:
         return None
-    return spark.read.parquet(batches[max(batches)])
+    return spark.read.parquet(*latest.values())
 
 
 def merge_batch(
@@ -63,29 +77,33 @@ def merge_batch(
     keys: Sequence[str],
     prefer: Sequence[tuple[str, str]],
     batch_id: int,
+    partition: Column | None = None,
 ) -> bool:
     """Merge `batch` into the table by `keys`; returns False if already merged.
 
     Within the batch, the row sorting first under `prefer` stands for its
     key; it replaces the table's row of the same key, and new keys are
-    inserted.
+    inserted. `partition` is an expression of the key columns that places a
+    row in its partition (default: one partition). The set of touched
+    partitions is small by construction (bounded by the partition count) and
+    is the only thing brought to the driver.
     """
     spark = batch.sparkSession
-    done = committed_batches(spark, table_path)
-    if batch_id in done:
+    if batch_id in committed_batches(spark, table_path):
         return False
+    part = (partition if partition is not None else F.lit("0")).cast("string")
     columns = batch.columns
-    best = best_row_per_group(batch, keys, prefer, [c for c in columns if c not in keys]).select(
-        *columns
-    )
-    earlier = [b for b in done if b < batch_id]
-    if earlier:
-        current = spark.read.parquet(done[max(earlier)]).select(*columns)
+    best = best_row_per_group(batch, keys, prefer, [c for c in columns if c not in keys]).select(*columns)
+    best = best.withColumn(_PART, part)
+    touched = {r[0] for r in best.select(_PART).distinct().collect()}
+    earlier = _latest_partitions(spark, table_path, below=batch_id)
+    paths = [earlier[p] for p in sorted(touched) if p in earlier]
+    merged = best
+    if paths:
+        current = spark.read.parquet(*paths).select(*columns).withColumn(_PART, part)
         kept = current.join(best.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(best)
-    else:
-        merged = best
-    merged.write.parquet(f"{table_path}/{_snapshot_name(batch_id)}")
+    merged.write.partitionBy(_PART).parquet(_batch_folder(table_path, batch_id))
     return True
 
 
@@ -94,7 +112,7 @@ def append_batch(table_path: str, batch: DataFrame, batch_id: int) -> bool:
     spark = batch.sparkSession
     if batch_id in committed_batches(spark, table_path):
         return False
-    batch.write.parquet(f"{table_path}/{_snapshot_name(batch_id)}")
+    batch.write.parquet(_batch_folder(table_path, batch_id))
     return True
 
 

@@ -51,7 +51,9 @@ def constructor_wins_stream(
     wins = constructor_wins_by_season(streamed, p)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        merge_batch(table_path, batch, ["year", "constructor"], [("wins", "desc")], epoch)
+        merge_batch(
+            table_path, batch, ["year", "constructor"], [("wins", "desc")], epoch, F.col("year")
+        )
 
     return _start(wins, "update", checkpoint, sink)
 
@@ -82,10 +84,14 @@ def country_stats_stream(
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        merge_batch(drivers_path, batch, ["year", "iso3", "driverId"], [("points", "desc")], epoch)
+        merge_batch(
+            drivers_path, batch, ["year", "iso3", "driverId"], [("points", "desc")], epoch, F.col("year")
+        )
         touched = batch.select("year", "iso3").distinct()
+        years = [r.year for r in batch.select("year").distinct().collect()]
         per_country = (
             read_merged(spark, drivers_path)
+            .where(F.col("year").isin(years))
             .join(touched, ["year", "iso3"], "left_semi")
             .groupBy("year", "iso3")
             .agg(
@@ -95,13 +101,15 @@ def country_stats_stream(
                 F.sum("podiums").alias("podiums"),
             )
         )
-        merge_batch(countries_path, per_country, ["year", "iso3"], [("points", "desc")], epoch)
+        merge_batch(
+            countries_path, per_country, ["year", "iso3"], [("points", "desc")], epoch, F.col("year")
+        )
         batch.unpersist()
 
     return _start(per_driver, "update", checkpoint, sink)
 
 
-_BOARD_COLUMNS = ["raceId", "rank", "driverId", "driver", "points", "wins", "driverStandingsId"]
+_BOARD_COLUMNS = ["raceId", "rank", "driverId", "driver", "points", "wins", "driverStandingsId", "year"]
 
 
 def _board_order():
@@ -115,13 +123,13 @@ def live_leaderboard_stream(
 
     Rows are only ever added, so a race's new top list is the top of its
     stored list plus the epoch's new rows: the stored table is the state,
-    holding at most top_n rows per race, and late rows for earlier races
-    revise just those races.
+    holding at most top_n rows per race, split by season, and late rows for
+    earlier races revise just those races' seasons.
     """
     spark = t.races.sparkSession
     streamed = t.with_table("driver_standings", read_stream(spark, folder, "driver_standings"))
     rows = enriched_driver_standings(streamed, p).select(
-        "raceId", "driverStandingsId", "driverId", "driver", "points", "wins"
+        "year", "raceId", "driverStandingsId", "driverId", "driver", "points", "wins"
     )
 
     def sink(batch: DataFrame, epoch: int) -> None:
@@ -129,14 +137,14 @@ def live_leaderboard_stream(
         current = read_merged(spark, table_path)
         pool = batch
         if current is not None:
+            years = [r.year for r in batch.select("year").distinct().collect()]
             touched = batch.select("raceId").distinct()
-            pool = pool.unionByName(
-                current.join(touched, "raceId", "left_semi").select(*batch.columns)
-            )
+            earlier = current.where(F.col("year").isin(years)).join(touched, "raceId", "left_semi")
+            pool = pool.unionByName(earlier.select(*batch.columns))
         board = top_k_per_group(pool, ["raceId"], _board_order(), p.top_n).select(
             "raceId", F.col("rank").cast("int").alias("rank"), *_BOARD_COLUMNS[2:]
         )
-        merge_batch(table_path, board, ["raceId", "rank"], [("points", "desc")], epoch)
+        merge_batch(table_path, board, ["raceId", "rank"], [("points", "desc")], epoch, F.col("year"))
         batch.unpersist()
 
     return _start(rows, "append", checkpoint, sink)
@@ -200,4 +208,4 @@ def current_country_stats(spark: SparkSession, table_path: str) -> DataFrame | N
 def current_leaderboard(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The leaderboard kept by `live_leaderboard_stream`, or None before any epoch."""
     df = read_merged(spark, table_path)
-    return None if df is None else df.select(*_BOARD_COLUMNS[:-1])
+    return None if df is None else df.select(*_BOARD_COLUMNS[:6])

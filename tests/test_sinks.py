@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,15 @@ def test_report_file_is_strict_json_with_twelve_keys(spark, sf0001):
     text = read_json_document(spark, target).first().document
     json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     assert text == jobs.report_document(spark, sf0001).first().document
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark):
+    table = fresh_folder(spark, "test-merge-parts")
+    part = F.col("y")
+    first = spark.createDataFrame([(2000, 1, "a"), (2001, 2, "b")], "y int, k int, v string")
+    late = spark.createDataFrame([(2000, 1, "c"), (2000, 3, "d")], "y int, k int, v string")
+    assert merge_batch(table, first, ["y", "k"], [("v", "asc")], 1, part)
+    assert merge_batch(table, late, ["y", "k"], [("v", "asc")], 2, part)
+    assert _sorted(read_merged(spark, table)) == [(2000, 1, "c"), (2000, 3, "d"), (2001, 2, "b")]
+    newest = sorted(p for p in os.listdir(table.replace("file:", "")) if p.startswith("batch="))[-1]
+    assert sorted(n for n in os.listdir(os.path.join(table.replace("file:", ""), newest)) if n.startswith("_part=")) == ["_part=2000"]
