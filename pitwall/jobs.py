@@ -73,6 +73,7 @@ final_round_mismatch = _job(drivers.final_round_mismatch)
 driver_season_summary = _job(drivers.driver_season_summary)
 points_reconciliation = _job(drivers.points_reconciliation)
 driver_history = _job(drivers.driver_history)
+driver_rank_progression = _job(drivers.driver_rank_progression)
 
 # Constructors
 constructor_wins_per_season = _job(constructors.constructor_wins_per_season)

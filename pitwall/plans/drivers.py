@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT_PARAMS, Params
-from pitwall.operators import best_row_per_group, global_row_number, top_k, top_k_per_group
+from pitwall.operators import asof_expand, best_row_per_group, global_row_number, top_k, top_k_per_group
 from pitwall.plans.model import (
     enriched_driver_standings,
     enriched_results,
     recent_seasons,
+    season_calendar,
     selected_races,
 )
 from pitwall.sources import Tables
@@ -210,3 +211,39 @@ def driver_history(t: Tables, p: Params = DEFAULT_PARAMS, driver_id: int | None
     return standing.join(results, ["year", "driverId"], "full").select(
         "year", "driverId", "points", "wins", "races", "result_points"
     )
+
+
+def _driver_round_rows(t: Tables, p: Params) -> DataFrame:
+    """One standing per (year, driverId, round): most points, then most wins."""
+    return best_row_per_group(
+        enriched_driver_standings(t, p),
+        ["year", "driverId", "round"],
+        [("points", "desc"), ("wins", "desc"), ("driverStandingsId", "asc")],
+        ["driver", "points", "wins"],
+    )
+
+
+def driver_rank_progression(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Round-by-round rank of each season's top_n drivers, for a driver
+    rank-progression chart.
+
+    A driver's final standing is their row at the highest round of the
+    season; the season's top_n by final points (then wins, then the smaller
+    id) are followed through every round of the calendar, carrying their
+    latest standing forward (absent before their first). Rank within a round
+    orders by points, then wins, then driverId.
+    """
+    rows = _driver_round_rows(t, p)
+    final = best_row_per_group(rows, ["year", "driverId"], [("round", "desc")], ["points", "wins"])
+    chosen = top_k_per_group(
+        final, ["year"], [F.desc("points"), F.desc("wins"), F.asc("driverId")], p.top_n, "choice"
+    ).select("year", "driverId")
+    kept = rows.join(chosen, ["year", "driverId"], "left_semi")
+    calendar = season_calendar(t, p).select("year", "round")
+    snap = asof_expand(kept, calendar, ["year"], ["driverId"], "round", "round", "source_round")
+    ranked = top_k_per_group(
+        snap, ["year", "round"], [F.desc("points"), F.desc("wins"), F.asc("driverId")], p.top_n
+    )
+    return ranked.select(
+        "year", "round", F.col("rank").cast("int").alias("rank"), "driverId", "driver", "points", "wins"
+    )
