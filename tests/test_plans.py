@@ -49,3 +49,29 @@ def test_top_k_per_race_limits_before_the_shuffle(spark, sf0001):
 def test_country_levels_share_one_pass(spark, sf0001):
     plan = _plan(jobs.country_stats_rollup(spark, sf0001))
     assert "Expand" in plan
+
+
+def _nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from _nodes(children.apply(i))
+
+
+def _bounded(node) -> bool:
+    """Whether a window's input is bounded: a limit, or one row per task."""
+    for below in _nodes(node):
+        name = below.nodeName()
+        if name in ("TakeOrderedAndProject", "GlobalLimit", "CollectLimit"):
+            return True
+        if name.endswith("Aggregate") and "_part" in below.toString() and "_size" in below.toString():
+            return True
+    return False
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS + ["driver_career_totals", "top_drivers", "top_constructors"])
+def test_windows_without_partitions_only_see_bounded_rows(spark, sf0001, name):
+    plan = getattr(jobs, name)(spark, sf0001)._jdf.queryExecution().sparkPlan()
+    for node in _nodes(plan):
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            assert _bounded(node), node.toString()[:500]
