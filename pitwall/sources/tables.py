@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.schemas import INPUT_TABLES, REQUIRED_COLUMNS, TABLE_COLUMNS
+from pitwall.sinks.files import FileSystem
 
 # Whole cells that a pandas-style CSV reader treats as missing by default.
 PANDAS_NULL_TOKENS: tuple[str, ...] = (
@@ -97,9 +98,20 @@ def table_schema(table: str) -> str:
     return ", ".join(f"`{name}` {dtype}" for name, dtype in TABLE_COLUMNS[table])
 
 
+def table_location(spark: SparkSession, path: str, table: str) -> str:
+    """`{path}/{table}.parquet` (a file or a folder of part files), or the
+    folder `{path}/{table}` when only that exists."""
+    named = f"{path}/{table}.parquet"
+    plain = f"{path}/{table}"
+    fs = FileSystem(spark, named)
+    if not fs.exists(named) and fs.exists(plain):
+        return plain
+    return named
+
+
 def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read `{path}/{table}.parquet` bound to the table's fixed schema."""
-    return _bind(spark.read.parquet(f"{path}/{table}.parquet"), table)
+    """Read one input table bound to its fixed schema."""
+    return _bind(spark.read.parquet(table_location(spark, path, table)), table)
 
 
 def read_csv_table(
@@ -146,7 +158,7 @@ def read_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
 
 def _raw_columns(spark: SparkSession, path: str, table: str, fmt: str) -> list[str]:
     if fmt == "parquet":
-        return spark.read.parquet(f"{path}/{table}.parquet").columns
+        return spark.read.parquet(table_location(spark, path, table)).columns
     return spark.read.option("header", True).csv(f"{path}/{table}.csv").columns
 
 

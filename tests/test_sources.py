@@ -45,3 +45,13 @@ def test_csv_binds_by_header_and_handles_quotes(spark):
     assert got[7].driver == "Sergio Pérez, Jr" and got[7].birth_year == 1990
     assert got[8].surname is None and got[8].forename is None and got[8].birth_year is None
     assert got[9].forename is None
+
+
+def test_tables_may_be_folders_of_part_files(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="pitwall-folders-")
+    t = read_tables(spark, sf0001)
+    for name in ("races", "results", "drivers", "constructors", "driver_standings", "constructor_standings"):
+        t.get(name).repartition(3).write.parquet(os.path.join(folder, name))
+    again = read_tables(spark, folder)
+    assert again.results.count() == t.results.count()
+    assert sorted(again.drivers.collect()) == sorted(t.drivers.collect())
