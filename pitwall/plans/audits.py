@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall.functions import is_missing, present_text, to_number
 from pitwall.plans.clean import clean_drivers, clean_results
-from pitwall.plans.model import enriched_results, old_enough, selected_races
+from pitwall.plans.model import old_enough, race_wins, selected_races
 from pitwall.sources import Tables
 
 
@@ -176,7 +176,7 @@ def namesake_drivers(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def race_winners(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Every classified winner of a selected race, one row per resultId."""
-    winners = enriched_results(t, p).where(F.col("position") == 1).dropDuplicates(["resultId"])
+    winners = race_wins(t, p).dropDuplicates(["resultId"])
     return winners.select(
         "raceId", "year", "round", "race", "resultId", "driverId", "driver",
         "constructorId", "constructor", "points",

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall.operators import asof_expand, best_row_per_group, top_k, top_k_per_group
+from pitwall.plans.clean import clean_drivers, clean_results
 from pitwall.plans.model import (
     enriched_constructor_standings,
-    enriched_results,
+    old_enough,
     race_wins,
     season_calendar,
+    selected_races,
 )
 from pitwall.sources import Tables
 
@@ -51,12 +53,31 @@ def constructor_wins_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFr
 
 
 def constructor_points_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Per season and constructor id: result points, wins and distinct drivers."""
-    return enriched_results(t, p).groupBy("year", "constructorId").agg(
-        F.max("constructor").alias("constructor"),
+    """Per season and constructor id: result points, wins and distinct drivers.
+
+    Results are first summed per (season, constructor, driver), inside each
+    task for a busy constructor, and only those sums meet the driver table
+    for the age rule; each remaining row is then one distinct driver.
+    """
+    races = selected_races(t, p).select("raceId", "year")
+    per_driver = (
+        clean_results(t.results)
+        .join(races, "raceId")
+        .groupBy("year", "constructorId", "driverId")
+        .agg(F.sum("points").alias("points"), F.count_if(F.col("position") == 1).alias("wins"))
+    )
+    born = clean_drivers(t.drivers).select("driverId", "birth_year")
+    eligible = per_driver.join(born, "driverId", "left").where(
+        old_enough(F.col("year"), F.col("birth_year"), p.min_age)
+    )
+    per_constructor = eligible.groupBy("year", "constructorId").agg(
         F.sum("points").alias("points"),
-        F.count_if(F.col("position") == 1).alias("wins"),
-        F.countDistinct("driverId").alias("drivers"),
+        F.sum("wins").alias("wins"),
+        F.count(F.lit(1)).alias("drivers"),
+    )
+    names = t.constructors.select("constructorId", F.col("name").alias("constructor"))
+    return per_constructor.join(names, "constructorId", "left").select(
+        "year", "constructorId", "constructor", "points", "wins", "drivers"
     )
 
 

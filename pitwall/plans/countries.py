@@ -99,16 +99,17 @@ def approx_drivers_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFram
 
     A HyperLogLog++ sketch (about 1% relative standard error) is merged per
     season from per-task partial sketches: no exact distinct set is ever
-    gathered, so this holds for seasons of any size.
+    gathered, so this holds for seasons of any size. The sketch reads the
+    driver seasons, which hold the same drivers as the result rows.
     """
-    return enriched_results(t, p).groupBy("year").agg(
+    return driver_seasons(t, p).groupBy("year").agg(
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate")
     )
 
 
 def approx_drivers_per_country(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Estimated distinct drivers per season and country code, by sketch."""
-    return results_with_country(t, p).groupBy("year", "iso3").agg(
+    return seasons_with_country(t, p).groupBy("year", "iso3").agg(
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate")
     )
 

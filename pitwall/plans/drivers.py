@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall.operators import asof_expand, best_row_per_group, global_row_number, top_k, top_k_per_group
+from pitwall.plans.clean import clean_drivers, clean_results
 from pitwall.plans.model import (
     enriched_driver_standings,
-    enriched_results,
+    old_enough,
     recent_seasons,
     season_calendar,
     selected_races,
@@ -156,15 +157,30 @@ def final_round_mismatch(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 
 def driver_season_summary(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Per season and driver, from race results: races, points, wins, podiums
-    and best classified finish."""
+    and best classified finish.
+
+    Results are aggregated per driver season before the driver join (the age
+    rule is per driver season), so the join never sees single results.
+    """
     pos = F.col("position")
-    return enriched_results(t, p).groupBy("year", "driverId").agg(
-        F.max("driver").alias("driver"),
-        F.countDistinct("raceId").alias("races"),
-        F.sum("points").alias("points"),
-        F.count_if(pos == 1).alias("wins"),
-        F.count_if(pos.between(1, p.podium_max)).alias("podiums"),
-        F.min(pos).alias("best_position"),
+    races = selected_races(t, p).select("raceId", "year")
+    per_season = (
+        clean_results(t.results)
+        .join(races, "raceId")
+        .groupBy("year", "driverId")
+        .agg(
+            F.countDistinct("raceId").alias("races"),
+            F.sum("points").alias("points"),
+            F.count_if(pos == 1).alias("wins"),
+            F.count_if(pos.between(1, p.podium_max)).alias("podiums"),
+            F.min(pos).alias("best_position"),
+        )
+    )
+    named = per_season.join(
+        clean_drivers(t.drivers).select("driverId", "driver", "birth_year"), "driverId", "left"
+    )
+    return named.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age)).select(
+        "year", "driverId", "driver", "races", "points", "wins", "podiums", "best_position"
     )
 
 
