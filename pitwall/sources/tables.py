@@ -109,9 +109,19 @@ def table_location(spark: SparkSession, path: str, table: str) -> str:
     return named
 
 
-def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read one input table bound to its fixed schema."""
-    return _bind(spark.read.parquet(table_location(spark, path, table)), table)
+def read_table(spark: SparkSession, path: str, table: str, infer: bool = False) -> DataFrame:
+    """Read one input table with its fixed schema.
+
+    Columns are matched by name; a column the file lacks reads as null (the
+    required ones are checked by `ensure_required_columns`). Giving the schema
+    up front spares Spark reading file footers while planning. With `infer`,
+    the file's own schema is read and each column is cast to its fixed type,
+    for files whose physical types differ.
+    """
+    location = table_location(spark, path, table)
+    if infer:
+        return _bind(spark.read.parquet(location), table)
+    return spark.read.schema(table_schema(table)).parquet(location)
 
 
 def read_csv_table(
@@ -145,10 +155,10 @@ def read_csv_table(
     return _bind(raw, table)
 
 
-def read_tables(spark: SparkSession, path: str, fmt: str = "parquet") -> Tables:
+def read_tables(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> Tables:
     """Read the six inputs from one folder, as `{table}.parquet` or `{table}.csv`."""
     if fmt == "parquet":
-        frames = {t: read_table(spark, path, t) for t in INPUT_TABLES}
+        frames = {t: read_table(spark, path, t, infer) for t in INPUT_TABLES}
     elif fmt == "csv":
         frames = {t: read_csv_table(spark, f"{path}/{t}.csv", t) for t in INPUT_TABLES}
     else:

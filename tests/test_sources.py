@@ -55,3 +55,11 @@ def test_tables_may_be_folders_of_part_files(spark, sf0001):
     again = read_tables(spark, folder)
     assert again.results.count() == t.results.count()
     assert sorted(again.drivers.collect()) == sorted(t.drivers.collect())
+
+
+def test_inferred_and_fixed_schemas_read_the_same_rows(spark, sf0001):
+    fixed = read_tables(spark, sf0001)
+    inferred = read_tables(spark, sf0001, infer=True)
+    for name in ("races", "results", "drivers", "driver_standings"):
+        assert fixed.get(name).schema == inferred.get(name).schema
+        assert sorted(fixed.get(name).collect()) == sorted(inferred.get(name).collect())
