@@ -260,3 +260,17 @@ def test_season_without_results_has_empty_country_maps(spark):
     assert data[2021].points == {} and data[2021].drivers == {}
     bump = report.bump_data(t).first()[0]
     assert bump == {2020: [], 2021: []}
+
+
+def test_unknown_driver_is_written_as_null_in_the_document(spark):
+    t = tables(
+        spark,
+        races=[race(1, 2020, 1)],
+        drivers=[driver(1)],
+        driver_standings=[driver_standing(1, 1, 1, "18"), driver_standing(2, 1, 77, "25", "1")],
+    )
+    doc = json.loads(report.report_document(t).first().document)
+    standings = doc["animation_data"]["2020"][0]["standings"]
+    assert standings[0] == {"driver": None, "points": 25.0, "wins": 1}
+    assert doc["top_drivers"] == ["77", "Ann Driver1"]
+    assert doc["driver_points_season"]["77"] == {"2020": 25.0}
