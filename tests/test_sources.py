@@ -8,6 +8,7 @@ import tempfile
 import pytest
 
 from pitwall.plans.clean import clean_drivers
+from pitwall.plans.report import report_document
 from pitwall.sources import ensure_required_columns, read_csv_table, read_tables, required_columns_check
 
 
@@ -63,3 +64,17 @@ def test_inferred_and_fixed_schemas_read_the_same_rows(spark, sf0001):
     for name in ("races", "results", "drivers", "driver_standings"):
         assert fixed.get(name).schema == inferred.get(name).schema
         assert sorted(fixed.get(name).collect()) == sorted(inferred.get(name).collect())
+
+
+def test_report_from_csv_exports_equals_report_from_parquet(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="pitwall-csv-export-")
+    t = read_tables(spark, sf0001)
+    for name in ("races", "results", "drivers", "constructors", "driver_standings", "constructor_standings"):
+        (
+            t.get(name).coalesce(1).write.option("header", True).option("nullValue", "\\N")
+            .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(os.path.join(folder, f"{name}.csv"))
+        )
+    from_csv = report_document(read_tables(spark, folder, fmt="csv")).first().document
+    from_parquet = report_document(t).first().document
+    assert from_csv == from_parquet
