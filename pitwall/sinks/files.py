@@ -54,16 +54,30 @@ class FileSystem:
 
 
 def write_json_document(document: DataFrame, file_path: str) -> str:
-    """Write the single `document` string of a one-row DataFrame as a UTF-8 file.
-
-    Replaces any earlier file at `file_path`. The file holds the document
-    followed by one newline.
+    """Write the single `document` string of a one-row DataFrame as a UTF-8
+    file holding exactly the document's bytes; replaces any earlier file at
+    `file_path`.
+
+    The document must be a JSON object. Spark's text writer ends every row
+    with its line separator; writing the object without its closing brace and
+    using the brace as the separator gives the exact bytes, with no trailing
+    newline.
     """
     spark = document.sparkSession
     staging = f"{file_path}.staging-{uuid.uuid4().hex}"
+    text = F.col("document")
+    body = F.when(
+        text.startswith("{") & text.endswith("}"), F.expr("substr(document, 1, length(document) - 1)")
+    ).otherwise(F.raise_error(F.lit("the document is not a JSON object")))
     # repartition, not coalesce: a coalesce would pull the whole upstream
     # stage into one task; the shuffle moves only the one-row document.
-    document.select(F.col("document").alias("value")).repartition(1).write.text(staging)
+    (
+        document.select(body.alias("value"))
+        .repartition(1)
+        .write.option("lineSep", "}")
+        .option("encoding", "UTF-8")
+        .text(staging)
+    )
     fs = FileSystem(spark, staging)
     parts = [n for n in fs.children(staging) if n.startswith("part-")]
     if len(parts) != 1:
@@ -74,11 +88,9 @@ def write_json_document(document: DataFrame, file_path: str) -> str:
 
 
 def read_json_document(spark: SparkSession, file_path: str) -> DataFrame:
-    """The file as one row: the document text (without the final newline) as
-    `document`, and the file's size in bytes as `bytes`."""
+    """The file as one row: its text as `document` and its size in bytes as
+    `bytes`."""
     text = spark.read.text(file_path, wholetext=True)
-    value = F.col("value")
-    document = F.when(value.endswith("\n"), F.expr("substr(value, 1, length(value) - 1)")).otherwise(value)
     return text.select(
-        document.alias("document"), F.octet_length("value").cast("bigint").alias("bytes")
+        F.col("value").alias("document"), F.octet_length("value").cast("bigint").alias("bytes")
     )

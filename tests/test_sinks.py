@@ -64,16 +64,19 @@ def test_json_file_is_replaced_and_reads_back_unchanged(spark):
         write_json_document(spark.createDataFrame([(text,)], "document string"), target)
     back = read_json_document(spark, target).first()
     assert back.document == '{"b":[1,2]}'
-    assert back.bytes == len('{"b":[1,2]}'.encode()) + 1
+    assert back.bytes == len('{"b":[1,2]}'.encode())
+    with open(target.replace("file:", ""), "rb") as f:
+        assert f.read() == '{"b":[1,2]}'.encode()
 
 
 def test_report_file_is_strict_json_with_twelve_keys(spark, sf0001):
     target = f"{fresh_folder(spark, 'test-report')}/report.json"
     row = jobs.report_json_sink(spark, sf0001, file_path=target).first()
     assert row.keys == 12
-    text = read_json_document(spark, target).first().document
-    json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
-    assert text == jobs.report_document(spark, sf0001).first().document
+    back = read_json_document(spark, target).first()
+    json.loads(back.document, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    assert back.document == jobs.report_document(spark, sf0001).first().document
+    assert row.bytes == back.bytes == len(back.document.encode("utf-8"))
 
 
 def test_partitioned_merge_rewrites_only_touched_partitions(spark):
