@@ -6,7 +6,8 @@ the leading drivers, constructor wins, statistics by driver country,
 round-by-round constructor ranks and per-race leaderboards, both as flat
 DataFrames and as one nested JSON report for charting.
 
-Every job is a Spark DataFrame plan: no rows pass through the Python driver.
+Every job is a Spark DataFrame plan: no data rows pass through the Python
+driver.
 """
 
 from pitwall.config import Params
