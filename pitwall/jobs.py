@@ -1,8 +1,11 @@
 """Runnable jobs: each takes (spark, path) and returns a DataFrame.
 
-`path` is a folder holding the six inputs as `{table}.parquet`. Every job
-reads the whole tables lazily and returns the plan of its result; nothing is
-computed until the caller acts on it.
+`path` is a folder holding the six inputs as `{table}.parquet` (files or
+folders of part files). Analyses read the whole tables lazily and return the
+plan of their result, so nothing runs until the caller acts on it. The
+exceptions do their work when called and return what they wrote: the store,
+report-file and stream jobs, and `driver_career_totals`, which checkpoints
+its range-partitioned rows to number them.
 """
 
 from __future__ import annotations
@@ -12,8 +15,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall import streaming
+from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall.plans import audits, clean, constructors, countries, drivers, model, report, stores
 from pitwall.session import fresh_folder
 from pitwall.sinks import FileSystem, read_json_document, read_merged, write_json_document
