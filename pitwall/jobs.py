@@ -75,7 +75,19 @@ race_leaderboard_frames = _job(drivers.race_leaderboard_frames)
 final_round_mismatch = _job(drivers.final_round_mismatch)
 driver_season_summary = _job(drivers.driver_season_summary)
 points_reconciliation = _job(drivers.points_reconciliation)
-driver_history = _job(drivers.driver_history)
+
+
+def driver_history(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, driver_id: int | None = None
+) -> DataFrame:
+    """One driver's season-end standing and result totals in every season.
+
+    Without `driver_id`, the driver with most season-end standings (ties to
+    the smaller id) is taken.
+    """
+    return drivers.driver_history(read_tables(spark, path), params, driver_id)
+
+
 driver_rank_progression = _job(drivers.driver_rank_progression)
 
 # Constructors

@@ -274,3 +274,17 @@ def test_unknown_driver_is_written_as_null_in_the_document(spark):
     assert standings[0] == {"driver": None, "points": 25.0, "wins": 1}
     assert doc["top_drivers"] == ["77", "Ann Driver1"]
     assert doc["driver_points_season"]["77"] == {"2020": 25.0}
+
+
+def test_history_of_a_chosen_and_of_an_unknown_driver(spark):
+    t = tables(
+        spark,
+        races=[race(1, 2010, 1), race(2, 2011, 1)],
+        drivers=[driver(1), driver(2)],
+        results=[result(1, 1, 1, 1, "1", "25"), result(2, 2, 2, 1, "1", "25")],
+        driver_standings=[driver_standing(1, 1, 1, "25", "1"), driver_standing(2, 2, 1, "0"), driver_standing(3, 2, 2, "25", "1")],
+    )
+    got = sorted((r.year, r.points, r.races, r.result_points) for r in drivers.driver_history(t, driver_id=1).collect())
+    assert got == [(2010, 25.0, 1, 25.0), (2011, 0.0, None, None)]
+    assert drivers.driver_history(t, driver_id=999).count() == 0
+    assert {r.driverId for r in drivers.driver_history(t).collect()} == {1}
