@@ -39,31 +39,33 @@ def global_row_number(
 ) -> DataFrame:
     """Number every row 1..N under a total `order`, distributed.
 
-    Rows are range-partitioned by the order and checkpointed, so the
-    partition of every row is fixed; each partition is numbered locally, and a
-    prefix sum of partition sizes (one row per partition, so its size is
-    bounded by the partition count) shifts the local numbers.
+    Rows are range-partitioned by the order, sorted inside each partition and
+    checkpointed, which fixes every row's partition and position. A row's
+    position inside its partition is then the lower 33 bits of
+    `monotonically_increasing_id()` (its documented layout: partition id above,
+    record number below), so no second shuffle is needed. A prefix sum of the
+    partition sizes (one row per partition, so bounded by the partition count
+    and broadcast) shifts the local numbers into global ones.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(parts, *order)
-        .withColumn("_part", F.spark_partition_id())
-        .checkpoint()
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order).checkpoint()
+    record = F.monotonically_increasing_id()
+    numbered = ranged.select(
+        "*",
+        F.shiftright(record, 33).alias("_part"),
+        (record.bitwiseAND(F.lit((1 << 33) - 1)) + F.lit(1)).alias("_local"),
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.withColumn(
         "_offset",
         F.sum("_size").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
         ),
     ).select("_part", F.coalesce(F.col("_offset"), F.lit(0)).alias("_offset"))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    )
     return (
-        local.join(F.broadcast(offsets), "_part")
+        numbered.join(F.broadcast(offsets), "_part")
         .withColumn(rank_col, F.col("_offset") + F.col("_local"))
         .drop("_part", "_local", "_offset")
     )
