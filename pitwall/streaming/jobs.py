@@ -88,6 +88,8 @@ def country_stats_stream(
             drivers_path, batch, ["year", "iso3", "driverId"], [("points", "desc")], epoch, F.col("year")
         )
         touched = batch.select("year", "iso3").distinct()
+        # The epoch's seasons (a handful of values) select the table's season
+        # partitions to read, so the recount never scans other seasons.
         years = [r.year for r in batch.select("year").distinct().collect()]
         per_country = (
             read_merged(spark, drivers_path)
@@ -137,6 +139,7 @@ def live_leaderboard_stream(
         current = read_merged(spark, table_path)
         pool = batch
         if current is not None:
+            # The epoch's seasons (a handful of values) prune the stored board.
             years = [r.year for r in batch.select("year").distinct().collect()]
             touched = batch.select("raceId").distinct()
             earlier = current.where(F.col("year").isin(years)).join(touched, "raceId", "left_semi")
