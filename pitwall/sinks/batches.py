@@ -63,9 +63,18 @@ def _latest_partitions(spark: SparkSession, table_path: str, below: int | None =
     return latest
 
 
-def read_merged(spark: SparkSession, table_path: str) -> DataFrame | None:
-    """The merge table as of its latest committed batch, or None when empty."""
+def read_merged(
+    spark: SparkSession, table_path: str, parts: Sequence[object] | None = None
+) -> DataFrame | None:
+    """The merge table as of its latest committed batch, or None when empty.
+
+    With `parts`, only those partition values are read (their folders alone
+    are opened); None is returned when none of them exists yet.
+    """
     latest = _latest_partitions(spark, table_path)
+    if parts is not None:
+        wanted = {str(v) for v in parts}
+        latest = {k: v for k, v in latest.items() if k in wanted}
     if not latest:
         return None
     return spark.read.parquet(*latest.values())

@@ -89,23 +89,23 @@ def country_stats_stream(
         )
         touched = batch.select("year", "iso3").distinct()
         # The epoch's seasons (a handful of values) select the table's season
-        # partitions to read, so the recount never scans other seasons.
+        # partitions to read, so the recount never opens other seasons.
         years = [r.year for r in batch.select("year").distinct().collect()]
-        per_country = (
-            read_merged(spark, drivers_path)
-            .where(F.col("year").isin(years))
-            .join(touched, ["year", "iso3"], "left_semi")
-            .groupBy("year", "iso3")
-            .agg(
-                round_half_even(F.sum("points"), 1).alias("points"),
-                F.sum("wins").alias("wins"),
-                F.count(F.lit(1)).alias("drivers"),
-                F.sum("podiums").alias("podiums"),
+        stored = read_merged(spark, drivers_path, years)
+        if stored is not None:
+            per_country = (
+                stored.join(touched, ["year", "iso3"], "left_semi")
+                .groupBy("year", "iso3")
+                .agg(
+                    round_half_even(F.sum("points"), 1).alias("points"),
+                    F.sum("wins").alias("wins"),
+                    F.count(F.lit(1)).alias("drivers"),
+                    F.sum("podiums").alias("podiums"),
+                )
+            )
+            merge_batch(
+                countries_path, per_country, ["year", "iso3"], [("points", "desc")], epoch, F.col("year")
             )
-        )
-        merge_batch(
-            countries_path, per_country, ["year", "iso3"], [("points", "desc")], epoch, F.col("year")
-        )
         batch.unpersist()
 
     return _start(per_driver, "update", checkpoint, sink)
@@ -136,13 +136,14 @@ def live_leaderboard_stream(
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        current = read_merged(spark, table_path)
+        # The epoch's seasons (a handful of values) choose the stored board's
+        # season partitions to open.
+        years = [r.year for r in batch.select("year").distinct().collect()]
+        current = read_merged(spark, table_path, years)
         pool = batch
         if current is not None:
-            # The epoch's seasons (a handful of values) prune the stored board.
-            years = [r.year for r in batch.select("year").distinct().collect()]
             touched = batch.select("raceId").distinct()
-            earlier = current.where(F.col("year").isin(years)).join(touched, "raceId", "left_semi")
+            earlier = current.join(touched, "raceId", "left_semi")
             pool = pool.unionByName(earlier.select(*batch.columns))
         board = top_k_per_group(pool, ["raceId"], _board_order(), p.top_n).select(
             "raceId", F.col("rank").cast("int").alias("rank"), *_BOARD_COLUMNS[2:]

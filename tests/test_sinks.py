@@ -87,5 +87,7 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark):
     assert merge_batch(table, first, ["y", "k"], [("v", "asc")], 1, part)
     assert merge_batch(table, late, ["y", "k"], [("v", "asc")], 2, part)
     assert _sorted(read_merged(spark, table)) == [(2000, 1, "c"), (2000, 3, "d"), (2001, 2, "b")]
+    assert _sorted(read_merged(spark, table, [2001])) == [(2001, 2, "b")]
+    assert read_merged(spark, table, [1999]) is None
     newest = sorted(p for p in os.listdir(table.replace("file:", "")) if p.startswith("batch="))[-1]
     assert sorted(n for n in os.listdir(os.path.join(table.replace("file:", ""), newest)) if n.startswith("_part=")) == ["_part=2000"]
