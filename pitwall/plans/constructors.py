@@ -48,6 +48,7 @@ def top_constructors(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
 def constructor_wins_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Wins by year of the top_n constructor names; winless years are absent."""
     per_season = _wins_by_name(t, p)
+    # The top list has at most top_n rows, so broadcasting it is bounded.
     top = F.broadcast(_top_constructors(per_season, p).select("rank", "constructor"))
     return per_season.join(top, "constructor").select("rank", "constructor", "year", "wins")
 
