@@ -138,8 +138,19 @@ def season_top_constructors(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     return _season_choice(_final_rows(_round_rows(t, p)), p)
 
 
+def season_rounds(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The (year, round) calendar of the selected seasons, marked for broadcast.
+
+    It has one row per season and round, so its size is bounded by the season
+    range times the rounds of a season. Broadcasting it keeps the as-of range
+    join from shuffling on the season alone, which would leave one task per
+    season whatever the cluster size.
+    """
+    return F.broadcast(season_calendar(t, p).select("year", "round"))
+
+
 def _calendar(t: Tables, p: Params) -> DataFrame:
-    return season_calendar(t, p).select("year", "round")
+    return season_rounds(t, p)
 
 
 def constructor_standings_asof(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:

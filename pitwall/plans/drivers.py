@@ -255,7 +255,7 @@ def driver_rank_progression(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
         final, ["year"], [F.desc("points"), F.desc("wins"), F.asc("driverId")], p.top_n, "choice"
     ).select("year", "driverId")
     kept = rows.join(chosen, ["year", "driverId"], "left_semi")
-    calendar = season_calendar(t, p).select("year", "round")
+    calendar = F.broadcast(season_calendar(t, p).select("year", "round"))
     snap = asof_expand(kept, calendar, ["year"], ["driverId"], "round", "round", "source_round")
     ranked = top_k_per_group(
         snap, ["year", "round"], [F.desc("points"), F.desc("wins"), F.asc("driverId")], p.top_n
