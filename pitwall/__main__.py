@@ -64,8 +64,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in job_names():
         parser.error(f"unknown job {args.job!r}")
     if args.job not in _NOT_JOBS:
-        ensure_required_columns(spark, args.input)
-    getattr(jobs, args.job)(spark, args.input, _params(args)).write.mode("errorifexists").parquet(args.output)
+        ensure_required_columns(spark, args.input, args.format)
+    job = getattr(jobs, args.job)
+    if args.format == "csv":
+        plan = getattr(job, "__wrapped__", None)
+        if plan is None or list(inspect.signature(plan).parameters)[:2] != ["t", "p"]:
+            parser.error(f"{args.job} reads parquet inputs only")
+        result = plan(read_tables(spark, args.input, "csv"), _params(args))
+    else:
+        result = job(spark, args.input, _params(args))
+    result.write.mode("errorifexists").parquet(args.output)
     return 0
 
 
