@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 _NEVER = 1 << 40
-_CACHED_CHUNKS = 900_000
+_CACHED_CHUNKS = 300_000
 _CACHED_LENGTH = 48
 _CACHED_PAIRS = 500_000
 _ADJACENT_SPACE = re.compile(r"\s\s")

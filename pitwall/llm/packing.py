@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from pitwall.llm.staging import stored
 
-_CACHED_CHUNKS = 900_000
+_CACHED_CHUNKS = 300_000
 _CACHED_LENGTH = 48
 _RANKED_TOGETHER = 500_000
 

@@ -12,8 +12,15 @@ from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import BytePairCodec
 from pitwall.llm.packing import pack, token_pieces
+from pitwall.llm.quality import fit_quality
+from pitwall.llm.toxicity import fit_toxicity
+from pitwall.llm.training import TextScorer, held_out, score_column
 
 SEQUENCE_TOKENS = 2048
+#: Documents that score at least this are of good quality.
+QUALITY_THRESHOLD = 0.3
+#: Documents that score at least this are toxic.
+TOXICITY_THRESHOLD = 0.5
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +57,20 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def _scored(docs: DataFrame, model: TextScorer, threshold: float) -> DataFrame:
+    scored = docs.select("doc_id", held_out("doc_id").alias("held_out"), score_column(docs.sparkSession, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality: doc_id, held_out, score, predicted (1 for good quality)."""
+    docs = _table(spark, folder, "documents")
+    return _scored(docs, fit_quality(docs, _table(spark, folder, "labels")), QUALITY_THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity: doc_id, held_out, score, predicted (1 for toxic)."""
+    docs = _table(spark, folder, "documents")
+    return _scored(docs, fit_toxicity(docs, _table(spark, folder, "labels")), TOXICITY_THRESHOLD)
