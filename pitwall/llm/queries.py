@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.llm.bpe import BytePairCodec
+from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack, token_pieces
 from pitwall.llm.quality import fit_quality
 from pitwall.llm.toxicity import fit_toxicity
@@ -74,3 +75,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity: doc_id, held_out, score, predicted (1 for toxic)."""
     docs = _table(spark, folder, "documents")
     return _scored(docs, fit_toxicity(docs, _table(spark, folder, "labels")), TOXICITY_THRESHOLD)
+
+
+def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group near-duplicate documents: doc_id, class_id, links."""
+    return near_duplicates(_table(spark, folder, "documents"))
