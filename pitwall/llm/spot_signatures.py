@@ -31,7 +31,8 @@ def with_signatures(rows: DataFrame, text: str, name: str) -> DataFrame:
     lines = F.concat(F.lit("^ "), F.replace(F.translate(F.lower(whole), "^", " "), F.lit("\n"), F.lit(" ^ ")))
     words = F.regexp_replace(lines, r"[^\p{L}\p{N}^]+", " ")
     # A run of common words becomes a mark on the content word after it: "of the house" is "the|house".
-    marked = F.regexp_replace(words, rf"(?<![^ ])(?:{anchor} )+", "$1|")
+    # The possessive repeat keeps the matcher from recursing over long runs.
+    marked = F.regexp_replace(words, rf"(?<![^ ])(?:{anchor} )++", "$1|")
     spots = F.regexp_extract_all(marked, F.lit(r"(?<![^ |])(?=([^ |]+\|[^ |]+ [^ ]+))"), F.lit(1))
     hashed = F.transform(spots, lambda spot: F.hash(F.regexp_replace(spot, r" [^ |]+\|", " ")))
     rows = rows.withColumn(name, F.array_sort(F.array_distinct(hashed)))
