@@ -31,7 +31,7 @@ from tokenizers import pre_tokenizers
 _NEVER = 1 << 40
 _CACHED_CHUNKS = 300_000
 _CACHED_LENGTH = 48
-_CACHED_PAIRS = 500_000
+_CACHED_PAIRS = 200_000
 _ADJACENT_SPACE = re.compile(r"\s\s")
 # How byte-level tokenizers cut a text into pieces before merging.
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -50,6 +50,19 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(0x100 + i): b for i, b in enumerate(hidden)}
 
 
+def token_bytes(spec: dict) -> list[bytes]:
+    """The bytes of every token id of a tokenizer file."""
+    byte_text = str.maketrans({c: chr(b) for c, b in byte_characters().items()})
+    known = {i: token.translate(byte_text).encode("latin-1") for token, i in spec["model"]["vocab"].items()}
+    known |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+    return [known.get(i, b"") for i in range(max(known) + 1)]
+
+
+def decode(tokens: list[bytes], ids: bytes) -> str:
+    """The text of packed ids; bytes that are not UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, _unpacked(ids))).decode("utf-8", "replace")
+
+
 class _Chunks(dict):
     """Encoded chunks by their text; a missing one is encoded when first asked for."""
 
@@ -92,22 +105,15 @@ class BytePairEncoder:
         model, splitter = spec["model"], spec["pre_tokenizer"]
         if model["type"] != "BPE" or splitter["type"] != "ByteLevel" or spec.get("normalizer"):
             raise ValueError("a byte-level BPE tokenizer without a normalizer is needed")
-        to_byte = byte_characters()
-        as_text = {c: chr(b) for c, b in to_byte.items()}
-        self._byte_text = str.maketrans(as_text)
+        self._byte_text = str.maketrans({c: chr(b) for c, b in byte_characters().items()})
         self._split = pre_tokenizers.ByteLevel(
             add_prefix_space=splitter["add_prefix_space"], use_regex=splitter["use_regex"]
         )
         self._prefix_space = splitter["add_prefix_space"]
         self._plain_split = splitter["use_regex"] and not self._prefix_space
         vocabulary = model["vocab"]
-        size = max([*vocabulary.values(), *(t["id"] for t in spec["added_tokens"])]) + 1
-        self._bytes = [b""] * size
-        for token, token_id in vocabulary.items():
-            self._bytes[token_id] = token.translate(self._byte_text).encode("latin-1")
+        self._bytes = token_bytes(spec)
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        for content, token_id in self._special.items():
-            self._bytes[token_id] = content.encode()
         self._special_split = (
             re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
             if self._special
@@ -248,8 +254,8 @@ class BytePairEncoder:
         )
 
     def decode(self, ids: bytes) -> str:
-        """The text of packed ids; bytes that are not UTF-8 become replacement characters."""
-        return b"".join(map(self._bytes.__getitem__, _unpacked(ids))).decode("utf-8", "replace")
+        """The text of packed ids."""
+        return decode(self._bytes, ids)
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -269,6 +275,11 @@ def _encoder(definition: str) -> BytePairEncoder:
     return BytePairEncoder(definition)
 
 
+@lru_cache(maxsize=4)
+def _tokens(definition: str) -> list[bytes]:
+    return token_bytes(json.loads(definition))
+
+
 class BytePairCodec:
     """Column functions for one tokenizer file.
 
@@ -298,7 +309,7 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decoded(values: pa.Array) -> pa.Array:
-            encoder = _encoder(definition.value)
-            return pa.array([encoder.decode(v.as_py() or b"") for v in values], pa.string())
+            tokens = _tokens(definition.value)
+            return pa.array([decode(tokens, v.as_py() or b"") for v in values], pa.string())
 
         return decoded(ids)
