@@ -37,13 +37,16 @@ RECALL = 0.999
 #: Places of a signature.
 PLACES = 128
 #: Buckets up to this size are compared by brute force.
-SMALL_BUCKET = 128
+SMALL_BUCKET = 1000
+#: Steps taken before buckets are looked at; sets with little in common rarely stay together for so long.
+FIRST_STEPS = 2
 #: Sets that still share a larger bucket after so many steps agree almost everywhere.
-MOST_STEPS = 6
+MOST_STEPS = 5
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _DRAWN = np.random.default_rng(2718)
 _MULTIPLIERS = _DRAWN.integers(1 << 31, size=PLACES, dtype=np.uint32) * 2 + 1
+_SALTS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64) * _FACTOR)
 _SHIFTS = _DRAWN.integers(1 << 32, size=PLACES, dtype=np.uint64).astype(np.uint32)
 
 
@@ -78,13 +81,13 @@ def shingles(run: Run, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarra
 
 
 def _signed(batches):
-    """doc_id, a digest of the whole set, and the signature; null for empty texts."""
+    """doc_id, a digest of the whole set, the signature, and its lowest bytes as a sketch; null for empty texts."""
     for batch in batches:
         at = 0
         for run in runs(batch.column(1)):
             hashes, text = shingles(run)
             present, first = np.unique(text, return_index=True)
-            digests = signatures = [None] * len(run)
+            digests, signatures, sketches = ([None] * len(run) for _ in range(3))
             if len(first):
                 small = (hashes >> np.uint64(32)).astype(np.uint32)
                 signed = np.empty((len(first), PLACES), np.uint32)
@@ -93,15 +96,16 @@ def _signed(batches):
                 size = np.diff(np.append(first, len(text))).astype(np.uint64)
                 parts = [np.add.reduceat(hashes, first), np.add.reduceat(mixed(hashes ^ _FACTOR), first), size]
                 digest = np.stack(parts, axis=1).tobytes()
-                digests, signatures = [None] * len(run), [None] * len(run)
+                low = signed.astype(np.uint8)
                 for n, place in enumerate(present.tolist()):
                     digests[place] = digest[24 * n : 24 * n + 24]
                     signatures[place] = signed[n].tobytes()
+                    sketches[place] = low[n].tobytes()
             ids = batch.column(0).slice(at, len(run))
             at += len(run)
             yield pa.record_batch(
-                [ids, pa.array(digests, pa.binary()), pa.array(signatures, pa.binary())],
-                names=["doc_id", "digest", "signature"],
+                [ids, *(pa.array(values, pa.binary()) for values in (digests, signatures, sketches))],
+                names=["doc_id", "digest", "signature", "sketch"],
             )
 
 
@@ -109,23 +113,51 @@ def _signature_table(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, PLACES)
 
 
-def _steps(chance: float):
-    """A function that moves sets from their bucket one step on: (bucket, member, signature) to (bucket, member)."""
+def _advance(bucket: np.ndarray, signature: np.ndarray, at: np.ndarray, chance: float):
+    """Move sets one step on: new buckets, with the row of each. Row `at[n]` of `signature` is in `bucket[n]`."""
     below = np.uint64(int(chance / PLACES * 2**64))
-    salts = mixed(np.arange(1, PLACES + 1, dtype=np.uint64) * _FACTOR)
+    buckets, rows = [], []
+    for place in range(PLACES):
+        draw = mixed(bucket ^ _SALTS[place])
+        chosen = np.flatnonzero(draw < below)
+        if len(chosen):
+            row = at[chosen]
+            buckets.append(mixed(draw[chosen] + signature[row, place].astype(np.uint64) * _FACTOR))
+            rows.append(row)
+    if not rows:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.concatenate(buckets), np.concatenate(rows)
+
+
+def _entries(bucket: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(bucket.view(np.int64)), pa.array(member)], names=["bucket", "member"])
+
+
+def _first_steps(chance: float, searches: int):
+    """Take sets (member, signature) the first steps of every search: (bucket, member)."""
+
+    def start(batches):
+        for batch in batches:
+            member, signature = np.asarray(batch.column(0)), _signature_table(batch.column(1))
+            for search in range(searches):
+                at = np.arange(len(member))
+                bucket = np.full(len(member), mixed(np.array([search + 1], np.uint64))[0])
+                for _ in range(FIRST_STEPS):
+                    bucket, at = _advance(bucket, signature, at, chance)
+                yield _entries(bucket, member[at])
+
+    return start
+
+
+def _next_step(chance: float):
+    """Move sets from their bucket one step on: (bucket, member, signature) to (bucket, member)."""
 
     def move(batches):
         for batch in batches:
             bucket = np.asarray(batch.column(0)).astype(np.int64).view(np.uint64)
             member, signature = np.asarray(batch.column(1)), _signature_table(batch.column(2))
-            for place in range(PLACES):
-                draw = mixed(bucket ^ salts[place])
-                chosen = np.flatnonzero(draw < below)
-                if len(chosen):
-                    to = mixed(draw[chosen] + signature[chosen, place].astype(np.uint64) * _FACTOR)
-                    yield pa.record_batch(
-                        [pa.array(to.view(np.int64)), pa.array(member[chosen])], names=["bucket", "member"]
-                    )
+            bucket, at = _advance(bucket, signature, np.arange(len(member)), chance)
+            yield _entries(bucket, member[at])
 
     return move
 
@@ -133,10 +165,10 @@ def _steps(chance: float):
 def runs_needed(recall: float) -> int:
     """How often to search so that a pair at the threshold is found with probability `recall`.
 
-    Such a pair has one common path on average at every step; this counts on two steps.
+    Such a pair has one common path on average at every step.
     """
     found = 1.0
-    for _ in range(2):
+    for _ in range(FIRST_STEPS):
         found = 1 - math.exp(-found)
     return math.ceil(math.log(1 - recall) / math.log(1 - found))
 
@@ -175,10 +207,11 @@ def spanning_links(a: np.ndarray, b: np.ndarray, weight: np.ndarray, nodes: int)
 def _compared(least: float):
     """Compare all members of every bucket; rows of a bucket come one after the other."""
 
-    def pairs(bucket: np.ndarray, member: np.ndarray, signature: np.ndarray) -> pa.RecordBatch:
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        bucket, member = np.asarray(rows["bucket"]), np.asarray(rows["member"])
+        places = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, PLACES)
         first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
         last = np.repeat(np.append(first[1:], len(bucket)), np.diff(np.append(first, len(bucket))))
-        places = signature.astype(np.uint8)
         out_a, out_b, out_w = [], [], []
         for step in range(1, int((last - np.arange(len(bucket))).max(initial=1))):
             a = np.flatnonzero(np.arange(len(bucket)) + step < last)
@@ -205,23 +238,23 @@ def _compared(least: float):
             done = int(np.searchsorted(bucket, bucket[-1]))  # the last bucket may go on in the next batch
             whole = table.slice(0, done)
             held = table.slice(done).combine_chunks().to_batches()[0]
-            if done:
-                yield pairs(bucket[:done], np.asarray(whole["member"]), _signature_table(whole["signature"]))
+            at = 0
+            while at < done:  # some buckets at a time, which bounds the pairs held at once
+                end = int(np.searchsorted(bucket, bucket[min(at + SMALL_BUCKET, done - 1)], side="right"))
+                yield pairs(whole.slice(at, end - at))
+                at = end
         if held is not None:
-            yield pairs(np.asarray(held["bucket"]), np.asarray(held["member"]), _signature_table(held["signature"]))
+            yield pairs(pa.Table.from_batches([held]))
 
     return compare
 
 
 def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Pairs of sets (a < b) that look similar by their signatures."""
-    spark = sets.sparkSession
-    move = _steps(1 / threshold)
-    search = spark.range(runs_needed(recall), numPartitions=1).select(F.xxhash64("id").alias("bucket"))
     members = sets.select(F.col("rep").alias("member"), "signature")
-    started = members.crossJoin(F.broadcast(search)).select("bucket", "member", "signature")
-    entries, small = started.mapInArrow(move, "bucket long, member long"), []
-    for step in range(1, MOST_STEPS + 1):
+    start = _first_steps(1 / threshold, runs_needed(recall))
+    entries, small = members.mapInArrow(start, "bucket long, member long"), []
+    for step in range(FIRST_STEPS, MOST_STEPS + 1):
         sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("pivot"))
         sizes = stored(sizes.where("n > 1"), "buckets")
         small.append(entries.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket").select("bucket", "member"))
@@ -238,11 +271,12 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
             small.append(parts.select("bucket", "member").unionByName(pivots).distinct())
         else:
             entries = entries.select("bucket", "member").join(members, "member")
-            entries = entries.select("bucket", "member", "signature").mapInArrow(move, "bucket long, member long")
+            entries = entries.select("bucket", "member", "signature").mapInArrow(_next_step(1 / threshold), "bucket long, member long")
     together = small[0]
     for more in small[1:]:
         together = together.unionByName(more)
-    together = together.join(members, "member").select("bucket", "member", "signature")
+    sketches = sets.select(F.col("rep").alias("member"), "sketch")
+    together = together.join(sketches, "member").select("bucket", "member", "sketch")
     # Agreement of 128 places strays from the similarity by 0.035 at 0.8; the exact check follows.
     least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / PLACES)
     ordered = together.repartition("bucket").sortWithinPartitions("bucket", "member")
@@ -284,9 +318,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     their group. Other columns of `docs` are left out.
     """
     docs = docs.select("doc_id", "text")
-    signed = stored(docs.mapInArrow(_signed, "doc_id long, digest binary, signature binary"), "signatures")
+    signed = docs.mapInArrow(_signed, "doc_id long, digest binary, signature binary, sketch binary")
+    signed = stored(signed, "signatures")
     sets = signed.where("digest is not null").groupBy("digest")
-    sets = sets.agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("signature").alias("signature"))
+    signature = [F.first(name).alias(name) for name in ("signature", "sketch")]
+    sets = sets.agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), *signature)
     sets = stored(sets.where("rep is not null"), "sets")
     pairs = stored(_candidates(sets, threshold, recall), "candidates")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
