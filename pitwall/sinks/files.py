@@ -29,6 +29,10 @@ class FileSystem:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
 
+    def matches(self, pattern: str) -> bool:
+        """Whether any path fits a glob pattern."""
+        return bool(self.fs.globStatus(self.path(pattern)))
+
     def children(self, p: str) -> list[str]:
         if not self.exists(p):
             return []

@@ -51,9 +51,11 @@ def constructor_wins_stream(
     wins = constructor_wins_by_season(streamed, p)
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
         merge_batch(
             table_path, batch, ["year", "constructor"], [("wins", "desc")], epoch, F.col("year")
         )
+        batch.unpersist()
 
     return _start(wins, "update", checkpoint, sink)
 
@@ -181,8 +183,9 @@ def report_refresh_stream(
 
     def landing_sink(table: str):
         def sink(batch: DataFrame, epoch: int) -> None:
-            if append_batch(f"{landing_path}/{table}", batch, epoch):
-                refresh()
+            append_batch(f"{landing_path}/{table}", batch, epoch)
+            # Also for an epoch landed before a stop: its refresh may be missing.
+            refresh()
 
         return sink
 

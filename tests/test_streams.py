@@ -7,6 +7,8 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from pitwall.plans.constructors import constructor_wins_by_season
 from pitwall.plans.countries import country_stats_per_season
@@ -21,6 +23,7 @@ from pitwall.streaming import (
     live_leaderboard_stream,
     report_refresh_stream,
 )
+from pitwall.streaming import jobs as stream_jobs
 from pitwall.streaming.jobs import current_country_stats, current_leaderboard
 from tests.compare import canonical_rows
 
@@ -113,3 +116,41 @@ def test_report_stream_ends_with_the_batch_document(spark, sf0001):
         q.awaitTermination()
     got = read_json_document(spark, document).first().document
     assert got == report_document(full).first().document
+
+
+@pytest.mark.parametrize("layout", ["results.parquet", "results"])
+def test_streams_read_folders_of_part_files(spark, sf0001, layout):
+    t = read_tables(spark, sf0001)
+    landing = tempfile.mkdtemp(prefix="pitwall-landing-")
+    t.results.repartition(3).write.parquet(os.path.join(landing, layout))
+    work = fresh_folder(spark, "test-folder-stream")
+    constructor_wins_stream(t, landing, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    got = read_merged(spark, f"{work}/table").select("year", "constructor", "wins")
+    assert canonical_rows(got.collect()) == canonical_rows(constructor_wins_by_season(t).collect())
+
+
+def test_a_stream_without_input_is_an_error(spark, sf0001):
+    landing = tempfile.mkdtemp(prefix="pitwall-landing-")
+    with pytest.raises(FileNotFoundError):
+        constructor_wins_stream(read_tables(spark, sf0001), landing, f"{landing}/table", f"{landing}/checkpoint")
+
+
+def test_report_is_refreshed_after_a_stop_between_landing_and_refresh(spark, sf0001, monkeypatch):
+    t = read_tables(spark, sf0001)
+    work = fresh_folder(spark, "test-report-restart")
+    document = f"{work}/report.json"
+
+    def start():
+        return report_refresh_stream(t, sf0001, f"{work}/landing", document, f"{work}/checkpoint")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the refresh")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(stream_jobs, "write_json_document", stop)
+        for query in start():
+            with pytest.raises(StreamingQueryException):
+                query.awaitTermination()
+    for query in start():
+        query.awaitTermination()
+    assert read_json_document(spark, document).first().document == report_document(t).first().document
