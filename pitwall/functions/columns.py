@@ -29,17 +29,24 @@ def present_text(c: Column | str) -> Column:
     return F.when(~c.contains(MISSING_MARK), c)
 
 
+# Decimal digits with an optional sign, point and exponent. A cast alone would
+# also take type suffixes ("12d") and hexadecimal floats.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def to_number(c: Column | str) -> Column:
     """Text read as a finite double; null when missing, empty, non-numeric,
     NaN or infinite."""
-    d = present_text(c).try_cast("double")
+    text = present_text(c)
+    d = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
     # NaN compares above every number in Spark, so this drops NaN and +-inf.
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def to_int(c: Column | str) -> Column:
-    """Text read as a number and kept as a whole int; null when unreadable."""
-    return to_number(c).try_cast("int")
+    """Text read as a whole number; null when unreadable or not whole."""
+    d = to_number(c)
+    return F.when(d == F.rint(d), d.try_cast("int"))
 
 
 def birth_year(dob: Column | str) -> Column:

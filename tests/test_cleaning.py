@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pitwall.functions.columns import to_int, to_number
 from pitwall.plans.clean import clean_constructor_standings, clean_driver_standings, clean_drivers, clean_results
 from pitwall.plans.model import selected_races
 from tests.builders import constructor_standing, driver, driver_standing, race, result, tables
@@ -64,3 +65,14 @@ def test_constructor_position_null_when_unreadable(spark):
 def test_season_range_is_inclusive(spark):
     t = tables(spark, races=[race(1, 1999, 1), race(2, 2000, 1), race(3, 2024, 1), race(4, 2025, 1)])
     assert sorted(r.year for r in selected_races(t).collect()) == [2000, 2024]
+
+
+def test_only_decimal_numbers_are_read(spark):
+    cells = ["12d", "5F", "0x1p3", "1e2", "-3", "1.5", " 7 ", ".5", "1.", "e3", "Infinity"]
+    df = spark.createDataFrame([(c,) for c in cells], "cell string")
+    got = {r.cell: (r.number, r.whole) for r in df.select("cell", to_number("cell").alias("number"), to_int("cell").alias("whole")).collect()}
+    assert got == {
+        "12d": (None, None), "5F": (None, None), "0x1p3": (None, None), "1e2": (100.0, 100), "-3": (-3.0, -3),
+        "1.5": (1.5, None), " 7 ": (7.0, 7), ".5": (0.5, None), "1.": (1.0, 1), "e3": (None, None),
+        "Infinity": (None, None),
+    }
