@@ -84,11 +84,12 @@ def constructor_points_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> Data
 
 def _round_rows(t: Tables, p: Params) -> DataFrame:
     """One standing per (year, constructorId, round): most points, then the
-    smaller position."""
+    smaller position. Rows without a constructor are left out here, so that all
+    uses share one scan."""
 
     def build() -> DataFrame:
         return best_row_per_group(
-            enriched_constructor_standings(t, p),
+            enriched_constructor_standings(t, p).where(F.col("constructorId").isNotNull()),
             ["year", "constructorId", "round"],
             [("points", "desc"), ("position", "asc"), ("constructorStandingsId", "asc")],
             ["points", "position"],

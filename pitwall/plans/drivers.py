@@ -27,12 +27,14 @@ from pitwall.sources import Tables
 def final_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Each driver's standing after their highest raceId of every season.
 
-    Several rows for that race: most points, then most wins.
+    Several rows for that race: most points, then most wins. Rows without a
+    driver have no season to end and are left out; joins on the driver would
+    add that filter to some uses only, and each would then scan on its own.
     """
 
     def build() -> DataFrame:
         return best_row_per_group(
-            enriched_driver_standings(t, p),
+            enriched_driver_standings(t, p).where(F.col("driverId").isNotNull()),
             ["year", "driverId"],
             [("raceId", "desc"), ("points", "desc"), ("wins", "desc"), ("driverStandingsId", "asc")],
             ["raceId", "driver", "points", "wins"],
