@@ -4,8 +4,8 @@
 latest standing of a season, the most points, ...) with a max/min over a
 struct of sort keys and payload. Unlike `row_number() == 1` over a window, the
 aggregate combines rows inside each task before the shuffle, so a hot group
-sends one partial row per task instead of all its rows, and nothing is sorted
-per group.
+sends one partial row per task instead of all its rows. Spark sorts the rows
+inside each task for it, but never gathers a group to sort it.
 """
 
 from __future__ import annotations

@@ -98,9 +98,9 @@ def approx_drivers_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFram
     """Estimated distinct drivers with a result in each season.
 
     A HyperLogLog++ sketch (about 1% relative standard error) is merged per
-    season from per-task partial sketches: no exact distinct set is ever
-    gathered, so this holds for seasons of any size. The sketch reads the
-    driver seasons, which hold the same drivers as the result rows.
+    season from per-task partial sketches. The sketch reads the driver seasons,
+    which hold the same drivers as the result rows, grouped once for all
+    analyses that use them.
     """
     return driver_seasons(t, p).groupBy("year").agg(
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate")

@@ -16,7 +16,7 @@ def store_enriched_results(t: Tables, table_path: str, p: Params = DEFAULT_PARAM
     """Write the enriched results split by season and return the table read back."""
     rows = enriched_results(t, p)
     write_by_season(rows, table_path)
-    return read_by_season(rows.sparkSession, table_path, rows.columns)
+    return read_by_season(rows.sparkSession, table_path, rows.columns, rows.schema)
 
 
 def write_report(t: Tables, file_path: str, p: Params = DEFAULT_PARAMS) -> DataFrame:

@@ -11,17 +11,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def write_by_season(df: DataFrame, table_path: str, season_col: str = "year") -> None:
     """Write `df` under `table_path`, one folder per season, replacing only
     the seasons that `df` holds.
 
-    Rows are sorted by season inside each task, so a task writes its seasons
-    one file at a time, and no shuffle gathers a season into one task.
+    Rows are rebalanced by season first: small seasons get one file each, and
+    large ones are split over several tasks.
     """
     (
-        df.sortWithinPartitions(season_col)
+        df.hint("rebalance", season_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(season_col)
@@ -29,6 +30,12 @@ def write_by_season(df: DataFrame, table_path: str, season_col: str = "year") ->
     )
 
 
-def read_by_season(spark: SparkSession, table_path: str, columns: Sequence[str]) -> DataFrame:
-    """Read the season table back with its columns in `columns` order."""
-    return spark.read.parquet(table_path).select(*columns)
+def read_by_season(
+    spark: SparkSession, table_path: str, columns: Sequence[str], schema: StructType | None = None
+) -> DataFrame:
+    """Read the season table back with its columns in `columns` order.
+
+    A table without any season can only be read with its `schema`.
+    """
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path).select(*columns)
