@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming
 from pitwall.config import DEFAULT_PARAMS, Params
-from pitwall.plans import audits, clean, constructors, countries, drivers, model, report, stores
+from pitwall.plans import audits, charts, clean, constructors, countries, drivers, model, report, stores
 from pitwall.session import fresh_folder
 from pitwall.sinks import FileSystem, read_json_document, read_merged, write_json_document
 from pitwall.sources import Tables, ensure_required_columns, read_tables
 from pitwall.sources import required_columns_check as _required_columns_check
+from pitwall.sources.tables import read_lookup
 
 Plan = Callable[[Tables, Params], DataFrame]
 Job = Callable[..., DataFrame]
@@ -131,6 +132,20 @@ animation_data = _job(report.animation_data)
 report_document = _job(report.report_document)
 
 
+# Charts
+title_fight_gap = _job(charts.title_fight_gap)
+
+
+def retirement_causes(spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Results of each season by how they ended; also reads `status`."""
+    return charts.retirement_causes(read_tables(spark, path), read_lookup(spark, path, "status"), params)
+
+
+def circuit_winners(spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Each driver's wins at each circuit; also reads `circuits`."""
+    return charts.circuit_winners(read_tables(spark, path), read_lookup(spark, path, "circuits"), params)
+
+
 def enriched_results_store(
     spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, table_path: str | None = None
 ) -> DataFrame:

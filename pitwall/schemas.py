@@ -42,6 +42,12 @@ TABLE_COLUMNS: dict[str, tuple[tuple[str, str], ...]] = {
     ),
 }
 
+# Lookup tables that single jobs read besides the six inputs.
+LOOKUP_COLUMNS: dict[str, str] = {
+    "circuits": "circuitId bigint, name string, country string, lat double, lng double",
+    "status": "statusId bigint, status string",
+}
+
 # Columns the analyses cannot run without, per input table.
 REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "races": ("raceId", "year", "round", "name"),

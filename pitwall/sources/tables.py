@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.schemas import INPUT_TABLES, REQUIRED_COLUMNS, TABLE_COLUMNS
+from pitwall.schemas import INPUT_TABLES, LOOKUP_COLUMNS, REQUIRED_COLUMNS, TABLE_COLUMNS
 from pitwall.sinks.files import FileSystem
 
 # Whole cells that a pandas-style CSV reader treats as missing by default.
@@ -124,6 +124,11 @@ def read_table(spark: SparkSession, path: str, table: str, infer: bool = False)
     return spark.read.schema(table_schema(table)).parquet(location)
 
 
+def read_lookup(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read a lookup table that only some jobs need."""
+    return spark.read.schema(LOOKUP_COLUMNS[table]).parquet(table_location(spark, path, table))
+
+
 def read_csv_table(
     spark: SparkSession,
     file_path: str,
