@@ -7,11 +7,12 @@ Jaccard similarity reaches the threshold without comparing all pairs:
   that comes first in the i-th random order, so two sets agree at a place with
   a probability equal to their similarity.
 * A path through the places is chosen at random, and sets follow it into a
-  bucket as long as they agree. At each step 1 / threshold places are chosen on
-  average, so similar sets keep at least one common path on average.
+  bucket as long as they agree. Where the path goes next depends on the bucket,
+  so sets that are together look at the same place.
 * Buckets are split further until they are small, and small ones are compared
-  by brute force. The search runs again and again with other random choices
-  until the target recall is reached.
+  by brute force. A large bucket is split at 1 / threshold places (rounded up),
+  so that similar sets rarely lose each other there. The search runs again and
+  again with other random choices until the target recall is reached.
 
 Documents with equal sets are joined first and take part as one. Found links
 are checked on the exact sets.
@@ -45,6 +46,8 @@ MOST_STEPS = 5
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _DRAWN = np.random.default_rng(2718)
+#: Steps between the places at which one bucket is split; odd, so they all differ.
+_STRIDE = 37
 _MULTIPLIERS = _DRAWN.integers(1 << 31, size=PLACES, dtype=np.uint32) * 2 + 1
 _SALTS = mixed(np.arange(1, PLACES + 1, dtype=np.uint64) * _FACTOR)
 _SHIFTS = _DRAWN.integers(1 << 32, size=PLACES, dtype=np.uint64).astype(np.uint32)
@@ -113,64 +116,61 @@ def _signature_table(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, PLACES)
 
 
-def _advance(bucket: np.ndarray, signature: np.ndarray, at: np.ndarray, chance: float):
-    """Move sets one step on: new buckets, with the row of each. Row `at[n]` of `signature` is in `bucket[n]`."""
-    below = np.uint64(int(chance / PLACES * 2**64))
-    buckets, rows = [], []
-    for place in range(PLACES):
-        draw = mixed(bucket ^ _SALTS[place])
-        chosen = np.flatnonzero(draw < below)
-        if len(chosen):
-            row = at[chosen]
-            buckets.append(mixed(draw[chosen] + signature[row, place].astype(np.uint64) * _FACTOR))
-            rows.append(row)
-    if not rows:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(buckets), np.concatenate(rows)
+def _advance(bucket: np.ndarray, signature: np.ndarray, branches: int = 1) -> np.ndarray:
+    """Move sets one step on: the new buckets, all of the first branch before those of the second."""
+    rows, moved = np.arange(len(bucket)), []
+    for branch in range(branches):
+        place = ((bucket + np.uint64(branch * _STRIDE)) % np.uint64(PLACES)).astype(np.int64)
+        moved.append(mixed(mixed(bucket ^ _SALTS[place]) + signature[rows, place].astype(np.uint64) * _FACTOR))
+    return np.concatenate(moved)
 
 
 def _entries(bucket: np.ndarray, member: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.array(bucket.view(np.int64)), pa.array(member)], names=["bucket", "member"])
 
 
-def _first_steps(chance: float, searches: int):
+def _first_steps(searches: int):
     """Take sets (member, signature) the first steps of every search: (bucket, member)."""
 
     def start(batches):
         for batch in batches:
             member, signature = np.asarray(batch.column(0)), _signature_table(batch.column(1))
             for search in range(searches):
-                at = np.arange(len(member))
-                bucket = np.full(len(member), mixed(np.array([search + 1], np.uint64))[0])
+                bucket = np.full(len(member), search, np.uint64)
                 for _ in range(FIRST_STEPS):
-                    bucket, at = _advance(bucket, signature, at, chance)
-                yield _entries(bucket, member[at])
+                    bucket = _advance(bucket, signature)
+                yield _entries(bucket, member)
 
     return start
 
 
-def _next_step(chance: float):
+def _next_step(branches: int):
     """Move sets from their bucket one step on: (bucket, member, signature) to (bucket, member)."""
 
     def move(batches):
         for batch in batches:
             bucket = np.asarray(batch.column(0)).astype(np.int64).view(np.uint64)
             member, signature = np.asarray(batch.column(1)), _signature_table(batch.column(2))
-            bucket, at = _advance(bucket, signature, np.arange(len(member)), chance)
-            yield _entries(bucket, member[at])
+            yield _entries(_advance(bucket, signature, branches), np.tile(member, branches))
 
     return move
 
 
-def runs_needed(recall: float) -> int:
+def branches_of(threshold: float) -> int:
+    """At how many places a large bucket is split, so that a pair at the threshold agrees at one or more on average."""
+    return math.ceil(1 / threshold)
+
+
+def runs_needed(threshold: float, recall: float) -> int:
     """How often to search so that a pair at the threshold is found with probability `recall`.
 
-    Such a pair has one common path on average at every step.
+    This holds even for a pair whose buckets stay large up to the last step.
     """
     found = 1.0
-    for _ in range(FIRST_STEPS):
-        found = 1 - math.exp(-found)
-    return math.ceil(math.log(1 - recall) / math.log(1 - found))
+    for _ in range(FIRST_STEPS, MOST_STEPS):
+        found = 1 - (1 - threshold * found) ** branches_of(threshold)
+    found *= threshold**FIRST_STEPS
+    return math.ceil(math.log(1 - recall) / math.log(1 - found)) if found < 1 else 1
 
 
 def spanning_links(a: np.ndarray, b: np.ndarray, weight: np.ndarray, nodes: int) -> np.ndarray:
@@ -252,10 +252,10 @@ def _compared(least: float):
 def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     """Pairs of sets (a < b) that look similar by their signatures."""
     members = sets.select(F.col("rep").alias("member"), "signature")
-    start = _first_steps(1 / threshold, runs_needed(recall))
+    start = _first_steps(runs_needed(threshold, recall))
     entries, small = members.mapInArrow(start, "bucket long, member long"), []
     for step in range(FIRST_STEPS, MOST_STEPS + 1):
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min("member").alias("pivot"))
+        sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("member", F.xxhash64("bucket", "member")).alias("pivot"))
         sizes = stored(sizes.where("n > 1"), "buckets")
         small.append(entries.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket").select("bucket", "member"))
         large = sizes.where(F.col("n") > SMALL_BUCKET)
@@ -263,7 +263,8 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
             break
         entries = stored(entries.join(large, "bucket"), "large_buckets")
         if step == MOST_STEPS:
-            # Compare these in parts that all hold the same first member, so that the parts hang together.
+            # Compare these in parts that all hold the same member, so that the parts hang together.
+            # Every bucket draws its own, so the buckets of other searches join what one leaves apart.
             number = F.ceil(F.col("n") / (SMALL_BUCKET // 2))
             part = F.pmod(F.xxhash64("bucket", "member"), number)
             parts = entries.select(F.xxhash64("bucket", part).alias("bucket"), "member", "pivot")
@@ -271,7 +272,7 @@ def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
             small.append(parts.select("bucket", "member").unionByName(pivots).distinct())
         else:
             entries = entries.select("bucket", "member").join(members, "member")
-            entries = entries.select("bucket", "member", "signature").mapInArrow(_next_step(1 / threshold), "bucket long, member long")
+            entries = entries.select("bucket", "member", "signature").mapInArrow(_next_step(branches_of(threshold)), "bucket long, member long")
     together = small[0]
     for more in small[1:]:
         together = together.unionByName(more)

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pitwall.llm import near_duplicates as duplicates
 from pitwall.llm.common_words import COMMON_WORDS
 from pitwall.llm.components import components
 from pitwall.llm.domain_scores import domain_scores
@@ -49,6 +50,21 @@ def test_duplicate_groups_equal_brute_force(spark):
     assert [r.class_id for r in sorted(found)] == root
 
 
+def test_large_groups_of_copies_and_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "SMALL_BUCKET", 8)  # so that these rows fill buckets that are split to the last step
+    rng = random.Random(6)
+    passage, *texts = _random_texts(101, 6)
+    group, long = list(range(100)), _random_texts(1, 7)[0] + " " + " ".join(_random_texts(4, 9))
+    texts = [f"{passage} {text}" for text in texts]
+    for _ in range(100):  # each has one word of its own, so all are near copies of each other
+        words = long.split()
+        words[rng.randrange(len(words))] = f"changed{rng.random()}"
+        texts.append(" ".join(words))
+        group.append(100)
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.class_id for r in sorted(found)] == group
+
+
 def test_duplicate_groups_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     groups = {r.doc_id: r.class_id for r in rows}
