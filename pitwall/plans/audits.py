@@ -78,16 +78,17 @@ def coercion_audit(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
                 F.count_if(~is_missing(c) & bad).alias(f"{c}__invalid"),
             ]
         counted = df.agg(F.count(F.lit(1)).alias("_rows"), *aggs)
-        for c, _ in cols:
-            parts.append(
-                counted.select(
-                    F.lit(table).alias("table_name"),
-                    F.lit(c).alias("column_name"),
-                    F.col(f"{c}__missing").alias("missing"),
-                    F.col(f"{c}__invalid").alias("invalid"),
-                    (F.col("_rows") - F.col(f"{c}__missing") - F.col(f"{c}__invalid")).alias("valid"),
-                )
+        per_column = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col(f"{c}__missing").alias("missing"),
+                F.col(f"{c}__invalid").alias("invalid"),
+                (F.col("_rows") - F.col(f"{c}__missing") - F.col(f"{c}__invalid")).alias("valid"),
             )
+            for c, _ in cols
+        ]
+        parts.append(counted.select(F.inline(F.array(*per_column))))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -135,15 +136,19 @@ _REFERENCES = (
 
 
 def orphan_references(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Fact rows (and distinct ids) whose id is missing from its dimension."""
+    """Fact rows (and distinct ids) whose id is missing from its dimension.
+
+    Rows are counted per id first, so an id that very many rows share is one
+    row in the join.
+    """
     parts = []
     for fact, column, dim, key in _REFERENCES:
-        ids = t.get(fact).select(F.col(column).alias("_id"))
+        ids = t.get(fact).groupBy(F.col(column).alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
         known = t.get(dim).select(F.col(key).alias("_id"))
         orphans = ids.join(known, "_id", "left_anti")
         parts.append(
             orphans.agg(
-                F.count(F.lit(1)).alias("rows"), F.countDistinct("_id").alias("ids")
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.count("_id").alias("ids")
             ).select(F.lit(fact).alias("fact_table"), F.lit(column).alias("id_column"), "rows", "ids")
         )
     return reduce(DataFrame.unionByName, parts)

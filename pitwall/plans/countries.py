@@ -98,18 +98,16 @@ def approx_drivers_per_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFram
     """Estimated distinct drivers with a result in each season.
 
     A HyperLogLog++ sketch (about 1% relative standard error) is merged per
-    season from per-task partial sketches. The sketch reads the driver seasons,
-    which hold the same drivers as the result rows, grouped once for all
-    analyses that use them.
+    season from per-task partial sketches of the result rows.
     """
-    return driver_seasons(t, p).groupBy("year").agg(
+    return enriched_results(t, p).groupBy("year").agg(
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate")
     )
 
 
 def approx_drivers_per_country(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Estimated distinct drivers per season and country code, by sketch."""
-    return seasons_with_country(t, p).groupBy("year", "iso3").agg(
+    return results_with_country(t, p).groupBy("year", "iso3").agg(
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate")
     )
 

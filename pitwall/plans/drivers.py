@@ -215,15 +215,16 @@ def driver_history(t: Tables, p: Params = DEFAULT_PARAMS, driver_id: int | None
 
     Without `driver_id`, the driver with most season-end standings is taken.
     """
+    standing, results = final_driver_standings(t, p), driver_season_summary(t, p)
     if driver_id is None:
-        chosen = busiest_driver(t, p)
+        chosen = F.broadcast(busiest_driver(t, p))
+        standing = standing.join(chosen, "driverId", "left_semi")
+        results = results.join(chosen, "driverId", "left_semi")
     else:
-        chosen = t.drivers.sparkSession.createDataFrame([(int(driver_id),)], "driverId bigint")
-    chosen = F.broadcast(chosen)
-    standing = final_driver_standings(t, p).join(chosen, "driverId", "left_semi").select(
-        "year", "driverId", "points", "wins"
-    )
-    results = driver_season_summary(t, p).join(chosen, "driverId", "left_semi").select(
+        standing = standing.where(F.col("driverId") == int(driver_id))
+        results = results.where(F.col("driverId") == int(driver_id))
+    standing = standing.select("year", "driverId", "points", "wins")
+    results = results.select(
         "year", "driverId", "races", F.col("points").alias("result_points")
     )
     return standing.join(results, ["year", "driverId"], "full").select(

@@ -134,18 +134,21 @@ def read_csv_table(
     file_path: str,
     table: str,
     null_tokens: tuple[str, ...] = PANDAS_NULL_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read one headed, quoted, UTF-8 CSV export bound to the table's schema.
 
     Every cell is read as text; a cell equal to one of `null_tokens` becomes
-    null before typing. Quotes inside quoted fields are doubled.
+    null before typing. Quotes inside quoted fields are doubled. Set
+    `multi_line` for files with line breaks inside quoted fields; each such
+    file is read by one task, while others are split.
     """
     raw = (
         spark.read.option("header", True)
         .option("encoding", "UTF-8")
         .option("quote", '"')
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .csv(file_path)
     )
@@ -160,12 +163,17 @@ def read_csv_table(
     return _bind(raw, table)
 
 
-def read_tables(spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False) -> Tables:
-    """Read the six inputs from one folder, as `{table}.parquet` or `{table}.csv`."""
+def read_tables(
+    spark: SparkSession, path: str, fmt: str = "parquet", infer: bool = False, multi_line: bool = False
+) -> Tables:
+    """Read the six inputs from one folder, as `{table}.parquet` or `{table}.csv`.
+
+    `multi_line` is for CSV files with line breaks inside quoted fields.
+    """
     if fmt == "parquet":
         frames = {t: read_table(spark, path, t, infer) for t in INPUT_TABLES}
     elif fmt == "csv":
-        frames = {t: read_csv_table(spark, f"{path}/{t}.csv", t) for t in INPUT_TABLES}
+        frames = {t: read_csv_table(spark, f"{path}/{t}.csv", t, multi_line=multi_line) for t in INPUT_TABLES}
     else:
         raise ValueError(f"unknown input format {fmt!r}")
     return Tables(**frames)

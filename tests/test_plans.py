@@ -75,3 +75,30 @@ def test_windows_without_partitions_only_see_bounded_rows(spark, sf0001, name):
     for node in _nodes(plan):
         if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
             assert _bounded(node), node.toString()[:500]
+
+
+def _final_scans(df, table: str) -> int:
+    """How often the plan that ran reads a table."""
+    df.collect()
+    plan = _plan(df).split("== Initial Plan ==")[0]
+    return sum("FileScan" in line and f"{table}.parquet" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("driver_points_per_season", "driver_standings"),
+        ("constructor_rank_progression", "constructor_standings"),
+        ("coercion_audit", "results"),
+        ("coercion_audit", "/driver_standings"),
+    ],
+)
+def test_facts_are_read_once(spark, sf0001, name, table):
+    assert _final_scans(getattr(jobs, name)(spark, sf0001), table) == 1
+
+
+def test_driver_id_reaches_the_scans(spark, sf0001):
+    plan = _plan(jobs.driver_history(spark, sf0001, driver_id=1))
+    for table in ("results", "driver_standings"):
+        scans = [line for line in plan.splitlines() if "FileScan" in line and f"{table}.parquet" in line]
+        assert scans and all("EqualTo(driverId,1)" in scan for scan in scans)

@@ -48,6 +48,15 @@ def test_csv_binds_by_header_and_handles_quotes(spark):
     assert got[9].forename is None
 
 
+def test_csv_fields_may_hold_line_breaks(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="pitwall-lines-"), "constructors.csv")
+    # A made-up name over two lines.
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('constructorId,name\n1,"Two\nLines"\n2,One\n')
+    rows = read_csv_table(spark, path, "constructors", multi_line=True).collect()
+    assert {r.constructorId: r.name for r in rows} == {1: "Two\nLines", 2: "One"}
+
+
 def test_tables_may_be_folders_of_part_files(spark, sf0001):
     folder = tempfile.mkdtemp(prefix="pitwall-folders-")
     t = read_tables(spark, sf0001)
