@@ -6,8 +6,11 @@ scaled to the size of the target's, so both are smoothed alike. A document's
 score is the difference of its mean losses per token: the lower, the more it
 reads like the target.
 
-Bigram counts live in a fixed number of hashed cells, so the models have the
-same size for any corpus, while every token of every text is counted.
+Every pair of tokens has its own exact count, so the models grow with the
+corpus and never lie in one place. Texts are gathered into blocks. Each block
+sends its distinct pairs to the parts of the model that count them, and gets
+their losses back. Only the counts of single tokens, as many as the vocabulary
+has, are shared with all tasks.
 """
 
 from __future__ import annotations
@@ -23,59 +26,100 @@ from pitwall.llm.features import mixed
 from pitwall.llm.packing import token_pieces
 from pitwall.llm.staging import stored
 
-CELLS = 1 << 22
 #: Weight of the unigram model in the bigram model, in tokens.
 SMOOTHING = 4.0
-
-
-def cells(before: np.ndarray, token: np.ndarray) -> np.ndarray:
-    """The cell that counts each pair of tokens."""
-    return (mixed((before.astype(np.uint64) << np.uint64(32)) | token) % np.uint64(CELLS)).astype(np.int64)
+#: A block is full once it has so many tokens.
+BLOCK_TOKENS = 1 << 19
+#: The model has one part for so many tokens of the corpus, so a part fits in a task at any size.
+PART_TOKENS = 1 << 21
 
 
 @dataclass
-class BigramModel:
-    """Counts of tokens and of hashed pairs of tokens."""
+class TokenCounts:
+    """Counts of single tokens, and the factor by which this model's counts are scaled."""
 
     tokens: np.ndarray
-    pairs: np.ndarray
+    scale: float
+
+    def losses(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Negative log probability of the second token of every pair after the first."""
+        before, token = (pairs >> np.uint64(32)).astype(np.int64), (pairs & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        alone = (self.scale * self.tokens[token] + 1) / (self.scale * self.tokens.sum() + len(self.tokens))
+        return -np.log((self.scale * counts + SMOOTHING * alone) / (self.scale * self.tokens[before] + SMOOTHING))
+
+
+def _block(rows: list[tuple]) -> pa.RecordBatch:
+    doc_ids, ids, targets = zip(*rows, strict=True)
+    return pa.record_batch(
+        [
+            pa.array([doc_ids], pa.list_(pa.int64())),
+            pa.array([[len(i) // 4 for i in ids]], pa.list_(pa.int64())),
+            pa.array([targets], pa.list_(pa.bool_())),
+            pa.array([b"".join(ids)], pa.binary()),
+        ],
+        names=["doc_ids", "sizes", "targets", "ids"],
+    )
+
+
+def _gathered(batches):
+    """Whole texts (doc_id, ids, target) as blocks, one row each."""
+    rows, size = [], 0
+    for batch in batches:
+        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            rows.append(row)
+            size += len(row[1]) // 4
+            if size >= BLOCK_TOKENS:
+                yield _block(rows)
+                rows, size = [], 0
+    if rows:
+        yield _block(rows)
+
 
-    def losses(self, before: np.ndarray, token: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        """Negative log probability of every token after the one before it."""
-        alone = (self.tokens[token] + 1) / (self.tokens.sum(dtype=np.float64) + len(self.tokens))
-        return -np.log((self.pairs[cell] + SMOOTHING * alone) / (self.tokens[before] + SMOOTHING))
+def _token_counter(vocabulary: int):
+    """Count the tokens of a task's blocks: token, target, background."""
 
+    def count(batches):
+        totals = np.zeros((2, vocabulary), np.int64)
+        for batch in batches:
+            for sizes, targets, ids in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                token = np.frombuffer(ids, "<u4")
+                totals[0] += np.bincount(token[np.repeat(targets, sizes)], minlength=vocabulary)
+                totals[1] += np.bincount(token, minlength=vocabulary)
+        used = np.flatnonzero(totals[1])
+        yield pa.record_batch([pa.array(v) for v in (used, *totals[:, used])], names=["token", "target", "background"])
+
+    return count
 
-def _sequences(column: pa.Array, end_id: int):
-    """Tokens of some texts with the one before each, and where each text begins."""
-    values = [np.frombuffer(ids, "<u4") for ids in column.to_pylist()]
-    token = np.concatenate(values) if values else np.zeros(0, np.uint32)
-    first = np.cumsum([0, *(len(v) for v in values)])[:-1]
+
+def _pairs(sizes: list[int], ids: bytes, end_id: int, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of a block by part of the model, the part of each, and every token's place among them."""
+    token = np.frombuffer(ids, "<u4")
     before = np.roll(token, 1)
-    before[first] = end_id
-    return before, token, first
+    before[np.cumsum([0, *sizes[:-1]])] = end_id
+    pairs, place = np.unique(before.astype(np.uint64) << np.uint64(32) | token, return_inverse=True)
+    part = (mixed(pairs) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return pairs[order], part[order], rank[place]
 
 
-def _counter(vocabulary: int, end_id: int):
-    """Sum the counts of a task's texts: place (token, or pair after all tokens), target, background."""
+def _pair_counter(end_id: int, parts: int):
+    """Count the pairs of each block, one row for each part of the model that it has pairs of."""
 
     def count(batches):
-        totals = np.zeros((2, vocabulary + CELLS), np.int64)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                for number, wanted in enumerate((rows.filter(rows.column(1)), rows)):
-                    before, token, _ = _sequences(wanted.column(0), end_id)
-                    places = np.concatenate([token.astype(np.int64), cells(before, token) + vocabulary])
-                    place, times = np.unique(places, return_counts=True)
-                    totals[number, place] += times
-        used = np.flatnonzero(totals[1])
-        for at in range(0, len(used), 100_000):
-            some = used[at : at + 100_000]
-            yield pa.record_batch(
-                [pa.array(some), pa.array(totals[0, some]), pa.array(totals[1, some])],
-                names=["place", "target", "background"],
-            )
+            for block, sizes, targets, ids in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                pairs, part, place = _pairs(sizes, ids, end_id, parts)
+                target = np.bincount(place[np.repeat(targets, sizes)], minlength=len(pairs)).astype("<u4")
+                background = np.bincount(place, minlength=len(pairs)).astype("<u4")
+                first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
+                spans = list(zip(first, np.append(first[1:], len(part)), strict=True))
+                packed = [pa.array([v[a:b].tobytes() for a, b in spans], pa.binary()) for v in (pairs, target, background)]
+                yield pa.record_batch(
+                    [pa.array(part[first]), pa.array(np.full(len(first), block)), *packed],
+                    names=["part", "block", "pairs", "target", "background"],
+                )
 
     return count
 
@@ -90,39 +134,50 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, tokenizer_path: str, v
     """
     spark = docs.sparkSession
     whole = token_pieces(docs, tokenizer_path, max_tokens=1 << 40, end_id=end_id).select("doc_id", "ids")
-    texts = stored(whole, "token_ids")
     wanted = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
-    marked = texts.join(wanted, "doc_id", "left").select("ids", F.coalesce("_target", F.lit(False)).alias("target"))
-    counts = marked.mapInArrow(_counter(vocabulary, end_id), "place long, target long, background long")
-    table = counts.groupBy("place").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
-    place = np.asarray(table["place"], dtype=np.int64)
-    models, size = [], 0.0
-    for name in ("target", "background"):
-        values = np.zeros(vocabulary + CELLS, np.float32)
-        values[place] = np.asarray(table[name], dtype=np.float32)
-        total = float(values[:vocabulary].sum(dtype=np.float64))
-        size = size or total
-        if total and size:
-            values *= size / total
-        models.append(BigramModel(values[:vocabulary], values[vocabulary:]))
-    shared = spark.sparkContext.broadcast(models)
-
-    def score(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
-                before, token, first = _sequences(rows.column(1), end_id)
-                cell = cells(before, token)
-                number = np.diff(np.append(first, len(token)))
-                target, background = (
-                    np.add.reduceat(model.losses(before, token, cell).astype(np.float64), first) / number
-                    for model in shared.value
-                )
-                yield pa.record_batch(
-                    [rows.column(0), *map(pa.array, (number, target, background, target - background))],
-                    names=["doc_id", "n_tokens", "target_loss", "background_loss", "difference"],
-                )
-
-    return texts.mapInArrow(
+    marked = whole.join(wanted, "doc_id", "left").select("doc_id", "ids", F.coalesce("_target", F.lit(False)).alias("target"))
+    blocks = marked.mapInArrow(_gathered, "doc_ids array<long>, sizes array<long>, targets array<boolean>, ids binary")
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token_blocks")
+
+    counts = blocks.select("sizes", "targets", "ids").mapInArrow(_token_counter(vocabulary), "token long, target long, background long")
+    table = counts.groupBy("token").agg(F.sum("target").alias("target"), F.sum("background").alias("background")).toArrow()
+    totals = np.zeros((2, vocabulary))
+    for row, name in zip(totals, ("target", "background"), strict=True):
+        row[np.asarray(table["token"], dtype=np.int64)] = np.asarray(table[name], dtype=np.float64)
+    in_target, in_all = totals.sum(1)
+    scale = in_target / in_all if in_target else 1.0
+    models = spark.sparkContext.broadcast([TokenCounts(totals[0], 1.0), TokenCounts(totals[1], scale)])
+    parts = int(in_all) // PART_TOKENS + 1
+
+    def losses(rows: pa.Table) -> pa.Table:
+        columns = [rows[name].to_pylist() for name in ("pairs", "target", "background")]
+        pairs, place = np.unique(np.frombuffer(b"".join(columns[0]), np.uint64), return_inverse=True)
+        ends = np.cumsum([0, *(len(p) // 8 for p in columns[0])])
+        found = []
+        for model, values in zip(models.value, columns[1:], strict=True):
+            number = np.bincount(place, np.frombuffer(b"".join(values), "<u4"), len(pairs))
+            loss = model.losses(pairs, number).astype("<f4")[place]
+            found.append(pa.array([loss[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()))
+        return pa.table([rows["part"], rows["block"], *found], names=["part", "block", "target", "background"])
+
+    def score(block: pa.Table, rows: pa.Table) -> pa.Table:
+        doc_ids, sizes, ids = (block[name][0].as_py() for name in ("doc_ids", "sizes", "ids"))
+        _, _, place = _pairs(sizes, ids, end_id, parts)
+        rows, first = rows.sort_by("part"), np.cumsum([0, *sizes[:-1]])
+        target, background = (
+            np.add.reduceat(np.frombuffer(b"".join(rows[name].to_pylist()), "<f4")[place].astype(np.float64), first) / sizes
+            for name in ("target", "background")
+        )
+        return pa.table(
+            [pa.array(doc_ids, pa.int64()), *map(pa.array, (sizes, target, background, target - background))],
+            names=["doc_id", "n_tokens", "target_loss", "background_loss", "difference"],
+        )
+
+    counted = blocks.select("block", "sizes", "targets", "ids").mapInArrow(
+        _pair_counter(end_id, parts), "part long, block long, pairs binary, target binary, background binary"
+    )
+    answers = counted.groupBy("part").applyInArrow(losses, "part long, block long, target binary, background binary")
+    asked = blocks.select("block", "doc_ids", "sizes", "ids").groupBy("block")
+    return asked.cogroup(answers.groupBy("block")).applyInArrow(
         score, "doc_id long, n_tokens long, target_loss double, background_loss double, difference double"
     )

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
+from pitwall.llm import domain_scores as domains
 from pitwall.llm import near_duplicates as duplicates
 from pitwall.llm.common_words import COMMON_WORDS
 from pitwall.llm.components import components
@@ -120,6 +123,27 @@ def test_licences_are_found_in_any_form(spark, odd_docs, no_docs):
     assert find_licences(no_docs, known).count() == 0
 
 
+def test_domain_losses_equal_plain_counts(spark, monkeypatch):
+    monkeypatch.setattr(domains, "PART_TOKENS", 500)  # so that the model has several parts
+    texts, end, vocabulary = [*_random_texts(40, 3), "", PROSE], 49_407, 49_408
+    tokenizer = Tokenizer.from_file(WORD)
+    ids = [[end, *tokenizer.encode(t, add_special_tokens=False).ids, end] for t in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in domain_scores(docs, docs.where("doc_id < 9"), WORD, vocabulary, end).collect()}
+    assert len(found) == len(texts)
+    size = sum(len(i) - 1 for i in ids[:9])
+    for name, counted in (("target_loss", ids[:9]), ("background_loss", ids)):
+        scale = size / sum(len(i) - 1 for i in counted)
+        single = Counter(token for i in counted for token in i[1:])
+        pairs = Counter(pair for i in counted for pair in zip(i[:-1], i[1:], strict=True))
+        for n, i in enumerate(ids):
+            loss = 0.0
+            for a, b in zip(i[:-1], i[1:], strict=True):
+                alone = (scale * single[b] + 1) / (size + vocabulary)
+                loss -= math.log((scale * pairs[a, b] + 4 * alone) / (scale * single[a] + 4))
+            assert found[n][name] == pytest.approx(loss / (len(i) - 1), rel=1e-5)
+
+
 def test_domain_scores_prefer_the_target(spark, odd_docs, no_docs):
     texts = [PROSE] * 20 + _random_texts(60, 4)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
