@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.llm.features import mixed
-from pitwall.llm.packing import token_pieces
+from pitwall.llm.packing import piece_cutter
 from pitwall.llm.staging import stored
 
 #: Weight of the unigram model in the bigram model, in tokens.
@@ -31,7 +31,7 @@ SMOOTHING = 4.0
 #: A block is full once it has so many tokens.
 BLOCK_TOKENS = 1 << 19
 #: The model has one part for so many tokens of the corpus, so a part fits in a task at any size.
-PART_TOKENS = 1 << 21
+PART_TOKENS = 1 << 20
 
 
 @dataclass
@@ -61,18 +61,26 @@ def _block(rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
-def _gathered(batches):
-    """Whole texts (doc_id, ids, target) as blocks, one row each."""
-    rows, size = [], 0
-    for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            rows.append(row)
-            size += len(row[1]) // 4
-            if size >= BLOCK_TOKENS:
-                yield _block(rows)
-                rows, size = [], 0
-    if rows:
-        yield _block(rows)
+def _gatherer(cut):
+    """Encode texts (doc_id, text, target) with `cut`, one piece each, and gather them into blocks, one row each."""
+
+    def gather(batches):
+        rows, size = [], 0
+        for batch in batches:
+            at = 0
+            for pieces in cut([batch]):
+                targets = batch.column(2).slice(at, pieces.num_rows)
+                at += pieces.num_rows
+                for row in zip(*(column.to_pylist() for column in (pieces["doc_id"], pieces["ids"], targets)), strict=True):
+                    rows.append(row)
+                    size += len(row[1]) // 4
+                    if size >= BLOCK_TOKENS:
+                        yield _block(rows)
+                        rows, size = [], 0
+        if rows:
+            yield _block(rows)
+
+    return gather
 
 
 def _token_counter(vocabulary: int):
@@ -133,10 +141,12 @@ def domain_scores(docs: DataFrame, target_ids: DataFrame, tokenizer_path: str, v
     no target documents every token is equally likely in the target.
     """
     spark = docs.sparkSession
-    whole = token_pieces(docs, tokenizer_path, max_tokens=1 << 40, end_id=end_id).select("doc_id", "ids")
-    wanted = target_ids.select("doc_id").distinct().withColumn("_target", F.lit(True))
-    marked = whole.join(wanted, "doc_id", "left").select("doc_id", "ids", F.coalesce("_target", F.lit(False)).alias("target"))
-    blocks = marked.mapInArrow(_gathered, "doc_ids array<long>, sizes array<long>, targets array<boolean>, ids binary")
+    # Stored first, so that its size is known and a short list of targets is joined without moving the texts.
+    wanted = stored(target_ids.select("doc_id").distinct(), "target_ids").withColumn("_target", F.lit(True))
+    marked = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
+    marked = marked.select("doc_id", "text", F.coalesce("_target", F.lit(False)).alias("target"))
+    gather = _gatherer(piece_cutter(spark, tokenizer_path, max_tokens=1 << 40, end_id=end_id))
+    blocks = marked.mapInArrow(gather, "doc_ids array<long>, sizes array<long>, targets array<boolean>, ids binary")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token_blocks")
 
     counts = blocks.select("sizes", "targets", "ids").mapInArrow(_token_counter(vocabulary), "token long, target long, background long")

@@ -66,16 +66,10 @@ def _word_ids(definition: str) -> _WordIds:
     return _WordIds(tokenizer)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
-    """Each document's ids followed by `end_id`, cut into pieces of at most `max_tokens`.
-
-    The tokenizer must drop white space and never join what it separates. Null
-    texts count as empty: their only id is `end_id`. Returns doc_id, piece,
-    start (ids before the piece), length and ids (packed little-endian unsigned
-    32-bit integers). Other columns of `docs` are left out.
-    """
+def piece_cutter(spark: SparkSession, tokenizer_path: str, max_tokens: int, end_id: int):
+    """The function that `token_pieces` applies to Arrow batches of doc_id and text; it keeps their order."""
     with open(tokenizer_path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
+        definition = spark.sparkContext.broadcast(file.read())
     end, width = int(end_id).to_bytes(4, "little"), 4 * max_tokens
 
     def cut(batches):
@@ -103,6 +97,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, e
                     names=PIECES.names,
                 )
 
+    return cut
+
+
+def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = 2048, end_id: int = 0) -> DataFrame:
+    """Each document's ids followed by `end_id`, cut into pieces of at most `max_tokens`.
+
+    The tokenizer must drop white space and never join what it separates. Null
+    texts count as empty: their only id is `end_id`. Returns doc_id, piece,
+    start (ids before the piece), length and ids (packed little-endian unsigned
+    32-bit integers). Other columns of `docs` are left out.
+    """
+    cut = piece_cutter(docs.sparkSession, tokenizer_path, max_tokens, end_id)
     return docs.select("doc_id", "text").mapInArrow(cut, PIECES)
 
 
