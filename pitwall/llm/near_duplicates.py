@@ -9,10 +9,13 @@ Jaccard similarity reaches the threshold without comparing all pairs:
 * A path through the places is chosen at random, and sets follow it into a
   bucket as long as they agree. Where the path goes next depends on the bucket,
   so sets that are together look at the same place.
-* Buckets are split further until they are small, and small ones are compared
-  by brute force. A large bucket is split at 1 / threshold places (rounded up),
-  so that similar sets rarely lose each other there. The search runs again and
-  again with other random choices until the target recall is reached.
+* Small buckets are compared by brute force, and large ones are split further
+  as long as that saves comparisons. A large bucket is split at several places,
+  so that similar sets rarely lose each other there, however often it happens.
+  The search runs again and again with other random choices until the target
+  recall is reached.
+* Where a split saves nothing, most sets of the bucket are alike. All its pairs
+  are compared then, dealt over many tasks in blocks.
 
 Documents with equal sets are joined first and take part as one. Found links
 are checked on the exact sets.
@@ -41,8 +44,8 @@ PLACES = 128
 SMALL_BUCKET = 1000
 #: Steps taken before buckets are looked at; sets with little in common rarely stay together for so long.
 FIRST_STEPS = 2
-#: Sets that still share a larger bucket after so many steps agree almost everywhere.
-MOST_STEPS = 5
+#: A split has to leave at most this share of a bucket's pairs to compare.
+WORTH_SPLITTING = 0.8
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _DRAWN = np.random.default_rng(2718)
@@ -145,29 +148,34 @@ def _first_steps(searches: int):
 
 
 def _next_step(branches: int):
-    """Move sets from their bucket one step on: (bucket, member, signature) to (bucket, member)."""
+    """Move sets from their bucket one step on: (bucket, member, signature) to (parent, bucket, member)."""
 
     def move(batches):
         for batch in batches:
-            bucket = np.asarray(batch.column(0)).astype(np.int64).view(np.uint64)
+            parent = np.asarray(batch.column(0)).astype(np.int64)
             member, signature = np.asarray(batch.column(1)), _signature_table(batch.column(2))
-            yield _entries(_advance(bucket, signature, branches), np.tile(member, branches))
+            entries = _entries(_advance(parent.view(np.uint64), signature, branches), np.tile(member, branches))
+            yield pa.record_batch([pa.array(np.tile(parent, branches)), *entries.columns], names=["parent", "bucket", "member"])
 
     return move
 
 
 def branches_of(threshold: float) -> int:
-    """At how many places a large bucket is split, so that a pair at the threshold agrees at one or more on average."""
-    return math.ceil(1 / threshold)
+    """At how many places a large bucket is split.
+
+    A pair at the threshold agrees at 1.25 or more of them on average, so it
+    has a fair chance to stay together through any number of splits.
+    """
+    return math.ceil(1.25 / threshold)
 
 
 def runs_needed(threshold: float, recall: float) -> int:
     """How often to search so that a pair at the threshold is found with probability `recall`.
 
-    This holds even for a pair whose buckets stay large up to the last step.
+    This holds however often the buckets of the pair are split.
     """
     found = 1.0
-    for _ in range(FIRST_STEPS, MOST_STEPS):
+    for _ in range(1000):  # the chance to stay together falls to a limit above zero
         found = 1 - (1 - threshold * found) ** branches_of(threshold)
     found *= threshold**FIRST_STEPS
     return math.ceil(math.log(1 - recall) / math.log(1 - found)) if found < 1 else 1
@@ -249,33 +257,43 @@ def _compared(least: float):
     return compare
 
 
-def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs of sets (a < b) that look similar by their signatures."""
-    members = sets.select(F.col("rep").alias("member"), "signature")
-    start = _first_steps(runs_needed(threshold, recall))
-    entries, small = members.mapInArrow(start, "bucket long, member long"), []
-    for step in range(FIRST_STEPS, MOST_STEPS + 1):
-        sizes = entries.groupBy("bucket").agg(F.count("*").alias("n"), F.min_by("member", F.xxhash64("bucket", "member")).alias("pivot"))
-        sizes = stored(sizes.where("n > 1"), "buckets")
-        small.append(entries.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket").select("bucket", "member"))
+def _shared_buckets(members: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """The buckets in which sets (member, signature) are to be compared: bucket, member, n (sets in the bucket)."""
+    entries, settled = members.mapInArrow(_first_steps(runs_needed(threshold, recall)), "bucket long, member long"), []
+    while True:
+        sizes = stored(entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "buckets")
+        settled.append(entries.join(sizes.where(F.col("n") <= SMALL_BUCKET), "bucket").select("bucket", "member", "n"))
         large = sizes.where(F.col("n") > SMALL_BUCKET)
         if large.isEmpty():
             break
-        entries = stored(entries.join(large, "bucket"), "large_buckets")
-        if step == MOST_STEPS:
-            # Compare these in parts that all hold the same member, so that the parts hang together.
-            # Every bucket draws its own, so the buckets of other searches join what one leaves apart.
-            number = F.ceil(F.col("n") / (SMALL_BUCKET // 2))
-            part = F.pmod(F.xxhash64("bucket", "member"), number)
-            parts = entries.select(F.xxhash64("bucket", part).alias("bucket"), "member", "pivot")
-            pivots = parts.select("bucket", F.col("pivot").alias("member")).distinct()
-            small.append(parts.select("bucket", "member").unionByName(pivots).distinct())
-        else:
-            entries = entries.select("bucket", "member").join(members, "member")
-            entries = entries.select("bucket", "member", "signature").mapInArrow(_next_step(branches_of(threshold)), "bucket long, member long")
-    together = small[0]
-    for more in small[1:]:
+        held = stored(entries.join(large, "bucket").select("bucket", "member", "n"), "large_buckets")
+        moved = held.join(members, "member").select("bucket", "member", "signature")
+        moved = moved.mapInArrow(_next_step(branches_of(threshold)), "parent long, bucket long, member long")
+        moved = stored(moved, "split_buckets")
+        after = moved.groupBy("parent", "bucket").agg(F.count("*").cast("double").alias("part"))
+        after = after.groupBy("parent").agg(F.sum(F.col("part") * F.col("part")).alias("after"))
+        split = after.join(large.withColumnRenamed("bucket", "parent"), "parent")
+        split = stored(split.where(F.col("after") <= WORTH_SPLITTING * F.col("n") * F.col("n")).select("parent"), "worth_splitting")
+        settled.append(held.join(split.toDF("bucket"), "bucket", "left_anti"))
+        entries = moved.join(split, "parent", "left_semi").select("bucket", "member")
+    together = settled[0]
+    for more in settled[1:]:
         together = together.unionByName(more)
+    return together
+
+
+def _meetings(shared: DataFrame) -> DataFrame:
+    """Deal large buckets into blocks and let every two blocks meet: adds meeting, block and other (the block met)."""
+    blocks = F.when(F.col("n") > SMALL_BUCKET, F.ceil(F.col("n") / (SMALL_BUCKET // 2))).otherwise(F.lit(1))
+    dealt = shared.withColumn("block", F.pmod(F.xxhash64("bucket", "member"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    return dealt.withColumn("meeting", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))).drop("n")
+
+
+def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Pairs of sets (a < b) that look similar by their signatures."""
+    shared = _shared_buckets(sets.select(F.col("rep").alias("member"), "signature"), threshold, recall)
+    together = _meetings(shared).select(F.col("meeting").alias("bucket"), "member")
     sketches = sets.select(F.col("rep").alias("member"), "sketch")
     together = together.join(sketches, "member").select("bucket", "member", "sketch")
     # Agreement of 128 places strays from the similarity by 0.035 at 0.8; the exact check follows.

@@ -68,6 +68,25 @@ def test_large_groups_of_copies_and_shared_passages(spark, monkeypatch):
     assert [r.class_id for r in sorted(found)] == group
 
 
+def test_near_copies_within_a_family_of_texts_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "SMALL_BUCKET", 8)  # so that the family fills large buckets
+    rng = random.Random(11)
+
+    def draw(number: int) -> list[str]:
+        return [f"w{rng.randrange(10**6)}" for _ in range(number)]
+
+    passage, texts, group = draw(165), [], []
+    for n in range(400):  # any two are about 0.7 alike, and every tenth has a near copy at about 0.85
+        own = draw(35)
+        texts.append(" ".join(passage + own))
+        group.append(len(texts) - 1)
+        if n % 10 == 0:
+            texts.append(" ".join(passage + own[:-16] + draw(16)))
+            group.append(len(texts) - 2)
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [r.class_id for r in sorted(found)] == group
+
+
 def test_duplicate_groups_of_odd_rows(odd_docs, no_docs):
     rows = near_duplicates(odd_docs).collect()
     groups = {r.doc_id: r.class_id for r in rows}
