@@ -17,8 +17,9 @@ Jaccard similarity reaches the threshold without comparing all pairs:
 * Where a split saves nothing, most sets of the bucket are alike. All its pairs
   are compared then, dealt over many tasks in blocks.
 
-Documents with equal sets are joined first and take part as one. Found links
-are checked on the exact sets.
+Documents with equal sets are joined first and take part as one. Signatures only
+tell which sets of a bucket may have a partner there. These are compared on the
+exact sets, and every pair counts in just one of the buckets that it shares.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitwall.llm.components import components
 from pitwall.llm.features import Run, mixed, runs, words
@@ -181,14 +181,8 @@ def runs_needed(threshold: float, recall: float) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - found)) if found < 1 else 1
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray, weight: np.ndarray, nodes: int) -> np.ndarray:
-    """Indexes of the links of a maximum spanning forest.
-
-    Dropping all links below any threshold from it leaves the same components
-    as dropping them from all links.
-    """
-    order = np.argsort(-weight, kind="stable")
-    a, b = a[order], b[order]
+def spanning_links(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """Indexes of links that join the same nodes as all links do, without circles."""
     group, live, kept = np.arange(nodes), np.arange(len(a)), []
     while len(live):
         of_a, of_b = group[a[live]], group[b[live]]
@@ -209,52 +203,114 @@ def spanning_links(a: np.ndarray, b: np.ndarray, weight: np.ndarray, nodes: int)
         while (to[to] != to).any():
             to = to[to]
         group = to[group]
-    return order[np.concatenate(kept)] if kept else np.zeros(0, np.int64)
-
-
-def _compared(least: float):
-    """Compare all members of every bucket; rows of a bucket come one after the other."""
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        bucket, member = np.asarray(rows["bucket"]), np.asarray(rows["member"])
-        places = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, PLACES)
-        first = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        last = np.repeat(np.append(first[1:], len(bucket)), np.diff(np.append(first, len(bucket))))
-        out_a, out_b, out_w = [], [], []
-        for step in range(1, int((last - np.arange(len(bucket))).max(initial=1))):
-            a = np.flatnonzero(np.arange(len(bucket)) + step < last)
-            alike = (places[a] == places[a + step]).mean(1)
-            good = alike >= least
-            out_a.append(a[good])
-            out_b.append(a[good] + step)
-            out_w.append(alike[good])
-        if out_a:
-            a, b = np.concatenate(out_a), np.concatenate(out_b)
-            kept = spanning_links(a, b, np.concatenate(out_w), len(bucket))
-            a, b = member[a[kept]], member[b[kept]]
-        else:
-            a = b = np.zeros(0, np.int64)
-        return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    def compare(batches):
+    return np.concatenate(kept) if kept else np.zeros(0, np.int64)
+
+
+class _Places:
+    """Where the sets of some meetings are: tells which pairs count there."""
+
+    def __init__(self, rows: pa.Table):
+        self.bucket, self.block, self.other = (np.asarray(rows[name]) for name in ("bucket", "block", "other"))
+        lists = rows["buckets"].to_pylist()
+        self.all = np.full((len(lists), max(map(len, lists), default=0)), np.iinfo(np.int64).max)
+        for own, values in zip(self.all, lists, strict=True):
+            own[: len(values)] = values
+
+    def counted(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Whether pairs of rows count here: in the first bucket that both share, where their blocks meet."""
+        out = (self.bucket[a] == self.bucket[b]) & (self.block[a] == self.other[b])
+        some = max(1, 4_000_000 // max(self.all.shape[1], 1) ** 2)
+        for at in range(0, len(a), some):
+            part = slice(at, at + some)
+            left, right = self.all[a[part]], self.all[b[part]]
+            left = np.where(left < self.bucket[a[part], None], left, np.iinfo(np.int64).min)
+            out[part] &= ~(left[:, :, None] == right[:, None, :]).any((1, 2))
+        return out
+
+
+def _each_meeting(work):
+    """Apply `work` to whole meetings, some at a time; rows of a meeting come one after the other."""
+
+    def go_through(batches):
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
             if not table.num_rows:
                 continue
-            bucket = np.asarray(table["bucket"])
-            done = int(np.searchsorted(bucket, bucket[-1]))  # the last bucket may go on in the next batch
+            meeting = np.asarray(table["meeting"])
+            done = int(np.searchsorted(meeting, meeting[-1]))  # the last meeting may go on in the next batch
             whole = table.slice(0, done)
             held = table.slice(done).combine_chunks().to_batches()[0]
             at = 0
-            while at < done:  # some buckets at a time, which bounds the pairs held at once
-                end = int(np.searchsorted(bucket, bucket[min(at + SMALL_BUCKET, done - 1)], side="right"))
-                yield pairs(whole.slice(at, end - at))
+            while at < done:  # this bounds the pairs held at once
+                end = int(np.searchsorted(meeting, meeting[min(at + SMALL_BUCKET, done - 1)], side="right"))
+                yield work(whole.slice(at, end - at))
                 at = end
         if held is not None:
-            yield pairs(pa.Table.from_batches([held]))
-
-    return compare
+            yield work(pa.Table.from_batches([held]))
+
+    return go_through
+
+
+def _bounds(meeting: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1])), len(meeting))
+
+
+def _with_partner(least: float):
+    """The rows (meeting, member) whose sketch is like that of another set with which they count there."""
+
+    def pick(rows: pa.Table) -> pa.RecordBatch:
+        meeting, places = np.asarray(rows["meeting"]), _Places(rows)
+        sketch = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint8).reshape(-1, PLACES)
+        bounds, row = _bounds(meeting), np.arange(len(meeting))
+        last, found = np.repeat(bounds[1:], np.diff(bounds)), np.zeros(len(meeting), bool)
+        for step in range(1, int((last - row).max(initial=1))):
+            a = np.flatnonzero(row + step < last)
+            a = a[np.count_nonzero(sketch[a] == sketch[a + step], axis=1) >= least * PLACES]
+            a = a[places.counted(a, a + step)]
+            found[a] = found[a + step] = True
+        return pa.record_batch([pa.array(meeting[found]), pa.array(np.asarray(rows["member"])[found])], names=["meeting", "member"])
+
+    return _each_meeting(pick)
+
+
+def similarities(sets: list[bytes]) -> np.ndarray:
+    """Jaccard similarity of every two sets of 64-bit integers."""
+    sets = [np.frombuffer(own, np.uint64) for own in sets]
+    size = np.array([len(own) for own in sets])
+    owner, members = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
+    shared, parts = np.zeros((len(sets), len(sets))), len(members) // 2_000_000 + 1
+    for part in range(parts):  # this bounds the memory for many long texts
+        own = members % np.uint64(parts) == part
+        _, column, number = np.unique(members[own], return_inverse=True, return_counts=True)
+        common = number[column] > 1
+        row, column = owner[own][common], (np.cumsum(number > 1) - 1)[column[common]]
+        order = np.argsort(column, kind="stable")
+        row, column = row[order], column[order]
+        for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+            low, high = np.searchsorted(column, (start, start + 4096))
+            held = np.zeros((len(sets), int(column[high - 1]) + 1 - start), np.float32)
+            held[row[low:high], column[low:high] - start] = 1
+            shared += held @ held.T
+    return shared / np.maximum(size[:, None] + size - shared, 1)
+
+
+def _links(threshold: float):
+    """Links between the sets of every meeting that reach the threshold: (a, b), as many as hold them together."""
+
+    def link(rows: pa.Table) -> pa.RecordBatch:
+        places, member, shingles = _Places(rows), np.asarray(rows["member"]), rows["shingles"].to_pylist()
+        bounds, found = _bounds(np.asarray(rows["meeting"])), []
+        for start, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            a, b = np.nonzero(np.triu(similarities(shingles[start:end]) >= threshold, 1))
+            found.append((a + start, b + start))
+        a, b = (np.concatenate(ends) for ends in zip(*found, strict=True))
+        counted = places.counted(a, b)
+        a, b = a[counted], b[counted]
+        kept = spanning_links(a, b, len(member))
+        return pa.record_batch([pa.array(member[a[kept]]), pa.array(member[b[kept]])], names=["a", "b"])
+
+    return _each_meeting(link)
 
 
 def _shared_buckets(members: DataFrame, threshold: float, recall: float) -> DataFrame:
@@ -290,19 +346,8 @@ def _meetings(shared: DataFrame) -> DataFrame:
     return dealt.withColumn("meeting", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other"))).drop("n")
 
 
-def _candidates(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Pairs of sets (a < b) that look similar by their signatures."""
-    shared = _shared_buckets(sets.select(F.col("rep").alias("member"), "signature"), threshold, recall)
-    together = _meetings(shared).select(F.col("meeting").alias("bucket"), "member")
-    sketches = sets.select(F.col("rep").alias("member"), "sketch")
-    together = together.join(sketches, "member").select("bucket", "member", "sketch")
-    # Agreement of 128 places strays from the similarity by 0.035 at 0.8; the exact check follows.
-    least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / PLACES)
-    ordered = together.repartition("bucket").sortWithinPartitions("bucket", "member")
-    return ordered.mapInArrow(_compared(least), "a long, b long").distinct()
-
-
 def _shingle_sets(batches):
+    """The shingles of texts (doc_id, text): (rep, shingles)."""
     for batch in batches:
         at = 0
         for run in runs(batch.column(1)):
@@ -314,16 +359,25 @@ def _shingle_sets(batches):
             yield pa.record_batch([ids, pa.array(values, pa.binary())], names=["member", "shingles"])
 
 
-@F.arrow_udf(T.DoubleType())
-def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Jaccard similarity of two sets stored as sorted 64-bit integers."""
-    out = np.zeros(len(left))
-    for n, (a, b) in enumerate(zip(left.to_pylist(), right.to_pylist(), strict=True)):
-        both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
-        both.sort()
-        shared = int((both[1:] == both[:-1]).sum())
-        out[n] = shared / max(len(both) - shared, 1)
-    return pa.array(out)
+def _similar_sets(docs: DataFrame, sets: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Links between sets that reach the threshold."""
+    sets = sets.withColumnRenamed("rep", "member")
+    shared = stored(_shared_buckets(sets.select("member", "signature"), threshold, recall), "shared_buckets")
+    buckets = shared.groupBy("member").agg(F.collect_list("bucket").alias("buckets"))
+    known = stored(buckets.join(sets.select("member", "sketch"), "member"), "compared_sets")
+    meetings = _meetings(shared)
+
+    def together(rows: DataFrame) -> DataFrame:
+        return rows.repartition("meeting").sortWithinPartitions("meeting", "member")
+
+    # Agreement of 128 places strays from the similarity by 0.035 at 0.8; the exact sets decide.
+    least = threshold - 4 * math.sqrt(threshold * (1 - threshold) / PLACES)
+    likely = together(meetings.join(known, "member")).mapInArrow(_with_partner(least), "meeting long, member long")
+    likely = stored(likely, "candidates")
+    contents = docs.join(likely.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    contents = contents.mapInArrow(_shingle_sets, "member long, shingles binary").groupBy("member").agg(F.first("shingles").alias("shingles"))
+    likely = meetings.join(likely, ["meeting", "member"]).join(known.drop("sketch"), "member").join(contents, "member")
+    return together(likely).mapInArrow(_links(threshold), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
@@ -343,11 +397,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     signature = [F.first(name).alias(name) for name in ("signature", "sketch")]
     sets = sets.agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), *signature)
     sets = stored(sets.where("rep is not null"), "sets")
-    pairs = stored(_candidates(sets, threshold, recall), "candidates")
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    contents = docs.join(ids, "doc_id", "left_semi").mapInArrow(_shingle_sets, "member long, shingles binary")
-    checked = pairs.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b")
-    links = stored(checked.where(jaccard("left", "right") >= threshold).select("a", "b"), "checked_links")
+    links = stored(_similar_sets(docs, sets, threshold, recall), "checked_links")
     degrees = links.select(F.col("a").alias("rep")).union(links.select("b")).groupBy("rep").agg(F.count("*").alias("near"))
     classes = components(links).toDF("rep", "class_id")
     found = sets.select("digest", "rep", "copies").join(classes, "rep", "left").join(degrees, "rep", "left")

@@ -68,6 +68,30 @@ def test_large_groups_of_copies_and_shared_passages(spark, monkeypatch):
     assert [r.class_id for r in sorted(found)] == group
 
 
+def test_groups_close_to_the_threshold(spark):
+    rng, texts, group = random.Random(12), [], []
+    for text in _random_texts(400, 12):
+        family = [text]
+        for _ in range(3):
+            words = text.split()
+            for _ in range(len(words) // 45 + 1):
+                words[rng.randrange(len(words))] = f"changed{rng.randrange(3)}"
+            family.append(" ".join(words))
+        family.append(family[1])  # an exact copy counts as a document of its own
+        sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in family]
+        near = [[len(a & b) >= 0.8 * len(a | b) for b in sets] for a in sets]
+        root = list(range(len(family)))
+        for a in range(len(family)):
+            for b in range(a):
+                if near[a][b]:
+                    low, high = sorted((root[a], root[b]))
+                    root = [low if r == high else r for r in root]
+        group += [len(texts) + r for r in root]
+        texts += family
+    found = sorted(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [r.class_id for r in found] == group
+
+
 def test_near_copies_within_a_family_of_texts_that_share_a_passage(spark, monkeypatch):
     monkeypatch.setattr(duplicates, "SMALL_BUCKET", 8)  # so that the family fills large buckets
     rng = random.Random(11)
