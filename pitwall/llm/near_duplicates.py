@@ -296,7 +296,11 @@ def similarities(sets: list[bytes]) -> np.ndarray:
 
 
 def _links(threshold: float):
-    """Links between the sets of every meeting that reach the threshold: (a, b), as many as hold them together."""
+    """Links between the sets of every meeting that reach the threshold: (a, b, near).
+
+    Only as many links as hold the sets together are given. The rows that link a
+    set to itself have in `near` the number of documents that it is linked to.
+    """
 
     def link(rows: pa.Table) -> pa.RecordBatch:
         places, member, shingles = _Places(rows), np.asarray(rows["member"]), rows["shingles"].to_pylist()
@@ -307,8 +311,12 @@ def _links(threshold: float):
         a, b = (np.concatenate(ends) for ends in zip(*found, strict=True))
         counted = places.counted(a, b)
         a, b = a[counted], b[counted]
-        kept = spanning_links(a, b, len(member))
-        return pa.record_batch([pa.array(member[a[kept]]), pa.array(member[b[kept]])], names=["a", "b"])
+        copies, near = np.asarray(rows["copies"]), np.zeros(len(member), np.int64)
+        np.add.at(near, a, copies[b])
+        np.add.at(near, b, copies[a])
+        kept, own = spanning_links(a, b, len(member)), np.flatnonzero(near)
+        ends = (np.concatenate([member[side[kept]], member[own]]) for side in (a, b))
+        return pa.record_batch([*map(pa.array, ends), pa.array(np.append(np.zeros(len(kept), np.int64), near[own]))], names=["a", "b", "near"])
 
     return _each_meeting(link)
 
@@ -360,11 +368,11 @@ def _shingle_sets(batches):
 
 
 def _similar_sets(docs: DataFrame, sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Links between sets that reach the threshold."""
+    """Links between sets that reach the threshold, as `_links` gives them."""
     sets = sets.withColumnRenamed("rep", "member")
     shared = stored(_shared_buckets(sets.select("member", "signature"), threshold, recall), "shared_buckets")
     buckets = shared.groupBy("member").agg(F.collect_list("bucket").alias("buckets"))
-    known = stored(buckets.join(sets.select("member", "sketch"), "member"), "compared_sets")
+    known = stored(buckets.join(sets.select("member", "copies", "sketch"), "member"), "compared_sets")
     meetings = _meetings(shared)
 
     def together(rows: DataFrame) -> DataFrame:
@@ -377,16 +385,15 @@ def _similar_sets(docs: DataFrame, sets: DataFrame, threshold: float, recall: fl
     contents = docs.join(likely.select(F.col("member").alias("doc_id")).distinct(), "doc_id", "left_semi")
     contents = contents.mapInArrow(_shingle_sets, "member long, shingles binary").groupBy("member").agg(F.first("shingles").alias("shingles"))
     likely = meetings.join(likely, ["meeting", "member"]).join(known.drop("sketch"), "member").join(contents, "member")
-    return together(likely).mapInArrow(_links(threshold), "a long, b long")
+    return together(likely).mapInArrow(_links(threshold), "a long, b long, near long")
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
     """Group documents whose shingle sets reach the threshold, directly or through others.
 
     Returns for every row of `docs`: doc_id, class_id (the smallest doc_id of its
-    group) and links (documents with the same set, plus the checked links of its
-    set to different ones). Among many near copies the checked links are those
-    that hold the group together, not all pairs. Empty and null texts are in no
+    group) and links (the number of other documents that reach the threshold with
+    it, those with the same set included). Empty and null texts are in no
     group; their class is their own id. Rows without an id have the class of
     their group. Other columns of `docs` are left out.
     """
@@ -398,7 +405,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
     sets = sets.agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), *signature)
     sets = stored(sets.where("rep is not null"), "sets")
     links = stored(_similar_sets(docs, sets, threshold, recall), "checked_links")
-    degrees = links.select(F.col("a").alias("rep")).union(links.select("b")).groupBy("rep").agg(F.count("*").alias("near"))
+    degrees = links.where("a = b").groupBy(F.col("a").alias("rep")).agg(F.sum("near").alias("near"))
     classes = components(links).toDF("rep", "class_id")
     found = sets.select("digest", "rep", "copies").join(classes, "rep", "left").join(degrees, "rep", "left")
     found = found.select(

@@ -68,8 +68,8 @@ def test_large_groups_of_copies_and_shared_passages(spark, monkeypatch):
     assert [r.class_id for r in sorted(found)] == group
 
 
-def test_groups_close_to_the_threshold(spark):
-    rng, texts, group = random.Random(12), [], []
+def test_groups_and_links_close_to_the_threshold(spark):
+    rng, texts, group, links = random.Random(12), [], [], []
     for text in _random_texts(400, 12):
         family = [text]
         for _ in range(3):
@@ -87,9 +87,11 @@ def test_groups_close_to_the_threshold(spark):
                     low, high = sorted((root[a], root[b]))
                     root = [low if r == high else r for r in root]
         group += [len(texts) + r for r in root]
+        links += [sum(row) - 1 for row in near]
         texts += family
     found = sorted(near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
     assert [r.class_id for r in found] == group
+    assert [r.links for r in found] == links
 
 
 def test_near_copies_within_a_family_of_texts_that_share_a_passage(spark, monkeypatch):
