@@ -3,7 +3,10 @@
 Every element gets a density: its characters per tag, lowered the more of both
 lie in links. The lowest density between the body and its densest element is the
 threshold. In every part of the page that reaches it, the subtree whose children
-have the largest sum of densities is content. Links, emphasis and other elements
+have the largest sum of densities is content, and so is all of the article (or
+else the main element) around the largest of them: titles, lists and tables are
+short but belong to it. Without such an element, it is all of the smallest
+element that holds every part found. Links, emphasis and other elements
 within a line count as tags of the block they are in.
 
 Elements that never hold an article (menus, footers, forms, adverts, reader
@@ -62,6 +65,7 @@ class _Page:
     def __init__(self, html: str):
         self.parent, self.tags, self.link_tags, self.chars, self.link_chars = [-1], [1], [0], [0], [0]
         self.text: list[tuple[int, int, str]] = []
+        self.whole: dict[int, str] = {}  # articles and main elements
         self._open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, element, left out, in a link
         self._block = 0
         self._read(html)
@@ -116,6 +120,8 @@ class _Page:
         if not left_out and name in BLOCKS:
             node = len(self.parent)
             self.parent.append(above)
+            if name in ("article", "main"):
+                self.whole[node] = name
             for counts, first in ((self.tags, 1), (self.link_tags, 0), (self.chars, 0), (self.link_chars, 0)):
                 counts.append(first)
         elif not left_out:
@@ -186,11 +192,30 @@ class _Page:
             if sums[best[node]] >= sums[best[above]]:
                 best[above] = best[node]
         chosen = {best[node] for node in range(number) if density[node] >= threshold > 0}
+        if chosen:
+            chosen.add(self._around(best[0], chosen))
         inside = [False] * number
         for node in range(number):
             inside[node] = node in chosen or (node > 0 and inside[self.parent[node]])
         return inside
 
+    def _above(self, node: int) -> list[int]:
+        """An element and all that hold it, from the inside out."""
+        out = [node]
+        while node > 0:
+            node = self.parent[node]
+            out.append(node)
+        return out
+
+    def _around(self, densest: int, chosen: set[int]) -> int:
+        """The outermost article around an element, or else main element, or else what holds all chosen elements."""
+        above = self._above(densest)
+        for name in ("article", "main"):
+            if found := [node for node in above if self.whole.get(node) == name]:
+                return found[-1]
+        shared = set(above).intersection(*(self._above(node) for node in chosen))
+        return max(shared)  # elements are numbered in page order, so the innermost comes last
+
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one per line; empty if there is none."""

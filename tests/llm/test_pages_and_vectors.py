@@ -20,6 +20,15 @@ def test_article_without_what_surrounds_it():
     assert main_text(PAGE) == "A & B\nFirst bold line.\nSecond one with a link inside it.\nPoint one\nPoint two"
 
 
+@pytest.mark.parametrize("tag", ["article", "main"])
+def test_short_parts_of_wrapped_and_sectioned_articles(tag):
+    long = ["A sentence of the body that goes on for a while. " * 10 + str(n) for n in range(5)]
+    body = "".join(f"<p>{text}</p>" for text in long)
+    rest = "<section><h2>Parts</h2><ul><li>Bolt<li>Nut</ul><table><tr><td>a<td>1</table></section>"
+    page = f"<body><div>Top</div><{tag}><h1>Title</h1><div>{body}</div>{rest}<div class='share'>Share</div></{tag}></body>"
+    assert main_text(page).split("\n") == ["Title", *long, "Parts", "Bolt", "Nut", "a", "1"]
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<", "<p", "<script>never closed", "</p></p>", "<!-- open", "<a href='x"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
