@@ -47,6 +47,10 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", "SPDX-License-Identifier: BSD-3-Clause"],
+    "GPL-2.0": ["Licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only"],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-2.1-only"],
+    "LGPL-3.0": ["Licensed under the GNU Lesser General Public License, version 3.", "SPDX-License-Identifier: LGPL-3.0-only"],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.", "SPDX-License-Identifier: MPL-2.0"],
 }
 
 
@@ -66,10 +70,13 @@ def digest(text: Column) -> Column:
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """The bundled notices and full licence texts: licence, text."""
+    """The bundled notices and full licence texts: licence, text.
+
+    A text's file is named after its licence; "+" and a word tell apart several texts of one.
+    """
     rows = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     folder = files("pitwall.llm").joinpath("licence_texts")
-    rows += [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name)]
+    rows += [(f.name.removesuffix(".txt").partition("+")[0], f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name)]
     listed = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in rows])
     return spark.range(1).select(F.inline(listed))
 

@@ -168,6 +168,16 @@ def test_licences_are_found_in_any_form(spark, odd_docs, no_docs):
     assert find_licences(no_docs, known).count() == 0
 
 
+def test_common_licences_are_known_in_full(spark):
+    known = known_licences(spark)
+    full = {(r.licence, r.text) for r in known.collect() if len(r.text) > 500}
+    names = {"Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "BSD-3-Clause", "CC0-1.0", "MIT"}
+    assert names <= {name for name, _ in full}
+    rows = [(n, text.upper(), name) for n, (name, text) in enumerate(sorted(full))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, name string")
+    assert {r.doc_id: r.licence for r in find_licences(docs, known).collect()} == {n: name for n, _, name in rows}
+
+
 def test_domain_losses_equal_plain_counts(spark, monkeypatch):
     monkeypatch.setattr(domains, "PART_TOKENS", 500)  # so that the model has several parts
     texts, end, vocabulary = [*_random_texts(40, 3), "", PROSE], 49_407, 49_408
