@@ -4,6 +4,7 @@ from pitwall.functions.columns import (
     birth_year,
     full_name,
     is_missing,
+    is_unreadable,
     iso3_of,
     present_text,
     round_half_even,
@@ -15,6 +16,7 @@ __all__ = [
     "birth_year",
     "full_name",
     "is_missing",
+    "is_unreadable",
     "iso3_of",
     "present_text",
     "round_half_even",

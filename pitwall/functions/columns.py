@@ -29,24 +29,32 @@ def present_text(c: Column | str) -> Column:
     return F.when(~c.contains(MISSING_MARK), c)
 
 
-# Decimal digits with an optional sign, point and exponent. A cast alone would
-# also take type suffixes ("12d") and hexadecimal floats.
-_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+# Letters of type suffixes ("12d") and hexadecimal floats, which a cast would
+# read as numbers. Infinities hold one of them too.
+_NOT_DECIMAL = "dDfFxXpP"
 
 
 def to_number(c: Column | str) -> Column:
     """Text read as a finite double; null when missing, empty, non-numeric,
     NaN or infinite."""
-    text = present_text(c)
-    d = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    # NaN compares above every number in Spark, so this drops NaN and +-inf.
+    c = _col(c)
+    d = F.when(F.translate(c, _NOT_DECIMAL, "") == c, c.try_cast("double"))
+    # NaN compares above every number in Spark, so this drops NaN and +-inf. A
+    # cell with the missing mark is no number either.
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def to_int(c: Column | str) -> Column:
     """Text read as a whole number; null when unreadable or not whole."""
+    c = _col(c)
     d = to_number(c)
-    return F.when(d == F.rint(d), d.try_cast("int"))
+    # Nearly all cells are plain digits and never reach the second reading.
+    return F.coalesce(c.try_cast("int"), F.when(d == F.rint(d), d.try_cast("int")))
+
+
+def is_unreadable(c: Column | str) -> Column:
+    """True when a cell holds text, not a missing mark, that is no number."""
+    return ~is_missing(c) & to_number(c).isNull()
 
 
 def birth_year(dob: Column | str) -> Column:

@@ -4,8 +4,9 @@
 folders of part files). Analyses read the whole tables lazily and return the
 plan of their result, so nothing runs until the caller acts on it. The
 exceptions do their work when called and return what they wrote: the store,
-report-file and stream jobs, and `driver_career_totals`, which checkpoints
-its range-partitioned rows to number them.
+archive, report-file and stream jobs, `driver_career_totals`, which checkpoints
+its range-partitioned rows to number them, and `driver_car_ratings`, which
+solves for the ratings step by step.
 """
 
 from __future__ import annotations
@@ -17,7 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall import streaming
 from pitwall.config import DEFAULT_PARAMS, Params
-from pitwall.plans import audits, charts, clean, constructors, countries, drivers, model, report, stores
+from pitwall.plans import (
+    archive,
+    audits,
+    championships,
+    charts,
+    clean,
+    constructors,
+    countries,
+    drivers,
+    duels,
+    model,
+    ratings,
+    report,
+    stores,
+)
 from pitwall.session import fresh_folder
 from pitwall.sinks import FileSystem, read_json_document, read_merged, write_json_document
 from pitwall.sources import Tables, ensure_required_columns, read_tables
@@ -90,6 +105,9 @@ def driver_history(
 
 
 driver_rank_progression = _job(drivers.driver_rank_progression)
+teammate_duels = _job(duels.teammate_duels)
+driver_car_ratings = _job(ratings.driver_car_ratings)
+standings_from_results = _job(championships.standings_from_results)
 
 # Constructors
 constructor_wins_per_season = _job(constructors.constructor_wins_per_season)
@@ -146,6 +164,24 @@ def circuit_winners(spark: SparkSession, path: str, params: Params = DEFAULT_PAR
     return charts.circuit_winners(read_tables(spark, path), read_lookup(spark, path, "circuits"), params)
 
 
+def circuit_lap_records(spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The fastest race lap at each circuit; also reads `circuits`."""
+    return charts.circuit_lap_records(read_tables(spark, path), read_lookup(spark, path, "circuits"), params)
+
+
+def archive_load(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, folder: str | None = None, load: int = 0
+) -> DataFrame:
+    """Load usable fact rows as typed tables and set faulty rows aside; returns
+    the faults: fact_table, row_id, reason, value.
+
+    A load that stopped is finished by running it again with the same `folder`
+    and `load`. Without `folder`, a new one below the checkpoint root is used.
+    """
+    faults = archive.load_archive(read_tables(spark, path), folder or fresh_folder(spark, "archive"), load)
+    return faults.select("fact_table", "row_id", "reason", "value")
+
+
 def enriched_results_store(
     spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, table_path: str | None = None
 ) -> DataFrame:

@@ -25,6 +25,7 @@ def asof_expand(
     time_col: str,
     point_col: str,
     source_col: str = "source_time",
+    point_columns: Sequence[str] = (),
 ) -> DataFrame:
     """For every calendar point and entity, the entity's latest row.
 
@@ -32,12 +33,13 @@ def asof_expand(
     `calendar` holds (partition_keys, point_col). An entity is absent at
     points before its first row, and nothing carries across partitions. The
     whole row carries forward, nulls included. The output has the columns of
-    `rows` with `time_col` renamed to `source_col`, plus `point_col`.
+    `rows` with `time_col` renamed to `source_col`, plus `point_col` and the
+    calendar's `point_columns`.
     """
     w = Window.partitionBy(*partition_keys, *entity_keys).orderBy(time_col)
     ranged = rows.withColumn("_next", F.lead(time_col).over(w))
     cal = calendar.select(
-        *[F.col(k).alias(f"_cal_{k}") for k in partition_keys], F.col(point_col).alias("_point")
+        *[F.col(k).alias(f"_cal_{k}") for k in partition_keys], F.col(point_col).alias("_point"), *point_columns
     )
     cond = [F.col(k) == F.col(f"_cal_{k}") for k in partition_keys]
     cond.append(F.col("_point") >= F.col(time_col))
@@ -48,4 +50,5 @@ def asof_expand(
         *keep,
         F.col(time_col).alias(source_col),
         F.col("_point").alias(point_col),
+        *point_columns,
     )

@@ -1,8 +1,8 @@
-"""Chart data on causes of retirement, winners by circuit and title fights."""
+"""Chart data on causes of retirement, circuits and title fights."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT_PARAMS, Params
@@ -42,6 +42,42 @@ def circuit_winners(t: Tables, circuits: DataFrame, p: Params = DEFAULT_PARAMS)
     )
 
 
+# Minutes, seconds and thousandths, with nothing around them.
+_LAP_TIME = r"\A([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
+
+
+def lap_milliseconds(c: str) -> Column:
+    """A lap time such as 1:23.456 in milliseconds; null for any other text."""
+    part = [F.regexp_extract(c, _LAP_TIME, i).try_cast("bigint") for i in (1, 2, 3)]
+    return part[0] * 60_000 + part[1] * 1_000 + part[2]
+
+
+def circuit_lap_records(t: Tables, circuits: DataFrame, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The fastest race lap at each circuit, who drove it and when.
+
+    Times compare as durations. Of equal times the earlier race holds the record.
+    """
+    races = t.races.where(F.col("year").between(p.year_from, p.year_to)).select("raceId", "year", "round", "circuitId")
+    drivers = clean_drivers(t.drivers).select("driverId", "driver", "birth_year")
+    laps = (
+        t.results.select("resultId", "raceId", "driverId", lap_milliseconds("fastestLapTime").alias("lap_ms"))
+        .where(F.col("lap_ms").isNotNull())
+        .join(races, "raceId")
+        .join(drivers, "driverId", "left")
+        .where(old_enough(F.col("year"), F.col("birth_year"), p.min_age))
+    )
+    records = best_row_per_group(
+        laps,
+        ["circuitId"],
+        [("lap_ms", "asc"), ("year", "asc"), ("round", "asc"), ("resultId", "asc")],
+        ["lap_ms", "year", "raceId", "driverId", "driver"],
+    )
+    names = circuits.select("circuitId", F.col("name").alias("circuit"))
+    return records.join(names, "circuitId", "left").select(
+        "circuitId", "circuit", "lap_ms", "year", "raceId", "driverId", "driver"
+    )
+
+
 def title_fight_gap(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Points between the leader and the runner-up of every championship after each round.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall.operators import asof_expand, best_row_per_group, global_row_number, top_k, top_k_per_group
-from pitwall.plans.clean import clean_drivers, clean_results
+from pitwall.plans.clean import clean_driver_standings, clean_drivers, clean_results
 from pitwall.plans.model import (
     enriched_driver_standings,
     old_enough,
@@ -30,14 +30,23 @@ def final_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     Several rows for that race: most points, then most wins. Rows without a
     driver have no season to end and are left out; joins on the driver would
     add that filter to some uses only, and each would then scan on its own.
+    The age rule and the name depend on the driver season alone, so drivers are
+    joined to one row per driver season, not to every standing.
     """
 
     def build() -> DataFrame:
-        return best_row_per_group(
-            enriched_driver_standings(t, p).where(F.col("driverId").isNotNull()),
+        races = selected_races(t, p).select("raceId", "year")
+        standings = clean_driver_standings(t.driver_standings).where(F.col("driverId").isNotNull())
+        last = best_row_per_group(
+            standings.join(races, "raceId"),
             ["year", "driverId"],
             [("raceId", "desc"), ("points", "desc"), ("wins", "desc"), ("driverStandingsId", "asc")],
-            ["raceId", "driver", "points", "wins"],
+            ["raceId", "points", "wins"],
+        )
+        drivers = clean_drivers(t.drivers).select("driverId", "driver", "birth_year")
+        named = last.join(drivers, "driverId", "left")
+        return named.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age)).select(
+            "year", "driverId", "raceId", "driver", "points", "wins"
         )
 
     return t.shared_frame(("final_driver_standings", p), build, keep=True)

@@ -6,6 +6,7 @@ from pitwall.sinks.batches import (
     committed_batches,
     merge_batch,
     read_appended,
+    read_batch,
     read_merged,
 )
 from pitwall.sinks.seasons import read_by_season, write_by_season
@@ -14,6 +15,7 @@ __all__ = [
     "FileSystem",
     "append_batch",
     "read_appended",
+    "read_batch",
     "committed_batches",
     "merge_batch",
     "read_by_season",

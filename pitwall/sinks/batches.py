@@ -132,3 +132,11 @@ def read_appended(spark: SparkSession, table_path: str, schema: StructType | str
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def read_batch(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    """The rows of one committed batch alone."""
+    folders = committed_batches(spark, table_path)
+    if batch_id not in folders:
+        raise ValueError(f"{table_path} holds no complete batch {batch_id}")
+    return spark.read.parquet(folders[batch_id])
