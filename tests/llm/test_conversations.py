@@ -1,4 +1,4 @@
-"""Repair of conversations against all possible edits. The chat turns are made up for the tests."""
+"""Repair and prefixes of conversations against trying and comparing all. The chat turns are made up for the tests."""
 
 from __future__ import annotations
 
@@ -6,7 +6,13 @@ import itertools
 import random
 import re
 
+import numpy as np
+import pytest
+
+from pitwall.llm import prefix_trie
 from pitwall.llm.conversation_repair import apply_audit, cheapest_audit, faults_of, repair_conversations
+from pitwall.llm.perfect_hash import SlotTable, distinct_keys
+from pitwall.llm.prefix_trie import ids_digest
 
 SOUND = re.compile("(s?(ua)+)?")
 
@@ -68,3 +74,44 @@ def test_repair_of_odd_rows(spark):
         4: (0, 0, 0, 1, 0, 4, "D", []),
     }
     assert repair_conversations(df.limit(0)).collect() == []
+
+
+def _trie(conversations):
+    """Every node with its measures, found by comparing all beginnings."""
+    nodes = {}
+    for conv_id, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            nodes.setdefault(tuple(turns[:depth]), []).append(conv_id)
+    rows = []
+    for start, members in nodes.items():
+        below = [n for n in nodes if n[: len(start)] == start]
+        children = [n for n in below if len(n) == len(start) + 1]
+        leaves = [n for n in below if not any(m[:-1] == n for m in nodes if m)]
+        saved = sum((len(nodes[n]) - 1) * len(n[-1][1].encode()) for n in below if n)
+        ended = sorted(m for m in members if len(conversations[m]) == len(start))
+        parent = min(nodes[start[:-1]]) if start else None
+        rows.append((min(members), len(start), parent, len(members), len(children), len(leaves), saved, ids_digest(ended)))
+    return sorted(rows, key=str)
+
+
+@pytest.mark.parametrize("few, together", [(0, 1), (3, 5), (10**6, 10**6)])
+def test_trie_equals_comparing_all_beginnings(spark, monkeypatch, few, together):
+    monkeypatch.setattr(prefix_trie, "FEW", few)
+    monkeypatch.setattr(prefix_trie, "TOGETHER", together)
+    rng = random.Random(4)
+    talks = {n: [(rng.choice("us"), rng.choice(["Hé", "No", ""])) for _ in range(rng.choice([0, 1, 2, 3, 6]))] for n in range(120)}
+    talks |= {n: [("user", "Same")] * 3 for n in range(200, 230)}
+    rows = [(n, i or None, r, t or None, 1) for n, turns in talks.items() for i, (r, t) in enumerate(turns)]
+    df = spark.createDataFrame([*rows, (None, 1, "user", "Lost", 1)], "conv_id long, turn long, role string, text string, depth int")
+    ids = spark.createDataFrame([(n,) for n in talks], "conv_id long")
+    got = prefix_trie.prefix_trie(df.repartition(4), ids)
+    assert sorted(map(tuple, got.collect()), key=str) == _trie(talks)
+    assert prefix_trie.prefix_trie(df.limit(0)).collect() == []
+
+
+def test_slots_are_perfect_and_unknown_keys_have_none():
+    keys = distinct_keys(np.random.default_rng(1).integers(0, 2**64, (5000, 2), np.uint64))
+    table = SlotTable(keys[:4000])
+    assert sorted(table.slots(keys[:4000])) == list(range(4000))
+    assert (table.slots(keys[4000:]) == -1).all()
+    assert len(SlotTable(keys[:0]).slots(keys[:0])) == 0
