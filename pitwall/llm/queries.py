@@ -17,6 +17,7 @@ from pitwall.llm.main_text import with_main_text
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack, token_pieces
 from pitwall.llm.quality import fit_quality
+from pitwall.llm.repeated_passages import without_repeated_passages
 from pitwall.llm.spot_signatures import fingerprint, length_class, likeness, with_next, with_signatures
 from pitwall.llm.top_products import top_products_of_every
 from pitwall.llm.toxicity import fit_toxicity
@@ -87,6 +88,12 @@ def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(_table(spark, folder, "documents"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 35 words or more that stand elsewhere too: doc_id, n_words, n_removed, kept_sha256."""
+    kept = without_repeated_passages(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page: page_id, url, text, n_chars."""
     pages = with_main_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
