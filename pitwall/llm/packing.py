@@ -14,17 +14,21 @@ that one pass over all pieces would give, while the pieces stay distributed.
 
 from __future__ import annotations
 
+import json
 import math
+import re
 from collections.abc import Mapping
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from pitwall.llm.staging import stored
 
@@ -43,15 +47,56 @@ PIECES = T.StructType(
 )
 
 
-class _WordIds(dict):
-    """Packed ids of space-free parts of text, encoded by the tokenizer when first asked for."""
+#: Parts whose normal form is their lower case: printable ASCII and the letters of Latin-1.
+_SIMPLE = re.compile("[!-~À-ÖØ-öø-ÿ]+")
+
+
+def _own_pattern(definition: str) -> regex.Pattern | None:
+    """The pattern with which a tokenizer cuts lower-cased text into words, if that is all it does to simple parts."""
+    settings = json.loads(definition)
+    split, *rest = (settings["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+    byte_level = [(r["type"], r.get("add_prefix_space"), r.get("use_regex")) for r in rest] == [("ByteLevel", False, False)]
+    normal = {n["type"] for n in (settings["normalizer"] or {}).get("normalizers", [])}
+    cuts = (split.get("type"), split.get("behavior"), split.get("invert")) == ("Split", "Removed", True)
+    if cuts and byte_level and "Lowercase" in normal and normal <= {"NFC", "Replace", "Lowercase"}:
+        return regex.compile(split["pattern"]["Regex"])
+    return None
+
+
+class _PieceIds(dict):
+    """Packed ids of single words, as the tokenizer's model gives them."""
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.model, self.bytes = tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, piece: str) -> bytes:
+        text = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+        ids = b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(text)])
+        if len(piece) <= _CACHED_LENGTH and len(self) < _CACHED_CHUNKS:
+            self[piece] = ids
+        return ids
+
+
+class _WordIds(dict):
+    """Packed ids of space-free parts of text, encoded by the tokenizer when first asked for.
+
+    The library spends most of its time around the model, so simple parts are cut
+    here and only their words are given to the model.
+    """
+
+    def __init__(self, definition: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.pattern, self.pieces = _own_pattern(definition), _PieceIds(self.tokenizer)
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.asarray(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
+        if self.pattern and "<|" not in part and _SIMPLE.fullmatch(part):
+            ids = b"".join(map(self.pieces.__getitem__, self.pattern.findall(part.lower())))
+        else:
+            ids = np.asarray(self.tokenizer.encode(part, add_special_tokens=False).ids, "<u4").tobytes()
         # Frequent parts come early, so a full store keeps what it has.
         if len(part) <= _CACHED_LENGTH and len(self) < _CACHED_CHUNKS:
             self[part] = ids
@@ -60,10 +105,7 @@ class _WordIds(dict):
 
 @lru_cache(maxsize=2)
 def _word_ids(definition: str) -> _WordIds:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return _WordIds(tokenizer)
+    return _WordIds(definition)
 
 
 def piece_cutter(spark: SparkSession, tokenizer_path: str, max_tokens: int, end_id: int):

@@ -72,3 +72,24 @@ def test_a_frequent_length_is_ranked_in_parts(spark, monkeypatch):
     rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit(0).alias("piece"), F.lit(3).cast("long").alias("length"))
     placed = pack(rows, 10).groupBy("sequence_id").agg(F.sort_array(F.collect_list("offset")).alias("at")).collect()
     assert len(placed) == 334 and all(r["at"] == [0, 3, 6][: len(r["at"])] for r in placed)
+
+
+def test_ids_equal_the_library_on_documents(spark):
+    """Both encodings of a thousand documents and of odd characters."""
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).select("doc_id", "text")
+    odd = ["É'LL don't 'Tis", "ÀÉÎ×÷ßþÿ ª º µ", "İI ΑΣ ǅ", "é x²", "a_b--c 3.14 $5", "it<|endoftext|>is", "l'été,où?", "­x"]
+    docs = docs.union(spark.createDataFrame([(-n, t) for n, t in enumerate(odd, 1)], "doc_id long, text string"))
+    texts = {r.doc_id: r.text or "" for r in docs.collect()}
+    assert len(texts) >= 1000
+    word, byte = Tokenizer.from_file(WORD), Tokenizer.from_file(BYTE)
+    for tokenizer in (word, byte):
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+    pieces = token_pieces(docs, WORD, 1 << 30).collect()
+    assert all(
+        np.frombuffer(r.ids, "<u4").tolist() == [*word.encode(texts[r.doc_id], add_special_tokens=False).ids, 0] for r in pieces
+    )
+    coded = docs.select("doc_id", BytePairCodec(spark, BYTE).encode_and_decode("text").alias("c")).select("doc_id", "c.*")
+    for r in coded.collect():
+        ids = byte.encode(texts[r.doc_id], add_special_tokens=False).ids
+        assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.text == byte.decode(ids, skip_special_tokens=False)
