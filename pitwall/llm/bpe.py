@@ -313,3 +313,19 @@ class BytePairCodec:
             return pa.array([decode(tokens, v.as_py() or b"") for v in values], pa.string())
 
         return decoded(ids)
+
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """Both at once: a struct of the packed `ids` of a text and of the `text` that they stand for.
+
+        One step in one worker needs half the memory of two columns that follow each other.
+        """
+        definition = self._definition
+
+        @F.arrow_udf("struct<ids: binary, text: string>")
+        def both(texts: pa.Array) -> pa.Array:
+            encoder = _encoder(definition.value)
+            ids = [encoder.encode(t.as_py() or "") for t in texts]
+            back = pa.array(map(encoder.decode, ids), pa.string(), size=len(ids))
+            return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), back], ["ids", "text"])
+
+        return both.asNondeterministic()(text)

@@ -57,12 +57,12 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document: number of tokens and digests of the ids and of the decoded text."""
     codec = BytePairCodec(spark, _tokenizer("byte_bpe_50k.json"))
-    encoded = _table(spark, folder, "documents").select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select(
+    coded = _table(spark, folder, "documents").select("doc_id", codec.encode_and_decode("text").alias("coded"))
+    return coded.select(
         "doc_id",
-        F.expr("octet_length(ids) div 4").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids").cast("binary"), 256).alias("decoded_sha256"),
+        F.expr("octet_length(coded.ids) div 4").alias("n_tokens"),
+        F.sha2("coded.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 
