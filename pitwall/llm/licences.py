@@ -1,7 +1,7 @@
 """Find known licence texts by digest, with DataFrame functions only.
 
 Texts are brought to a canonical form that ignores what never changes a
-licence's meaning: case, punctuation, white space, copyright lines and
+licence's meaning: case, punctuation, white space, copyright notices and
 equivalent spellings. Two texts with the same canonical form have the same
 digest, so a table of any size is matched by one hash join.
 """
@@ -54,10 +54,21 @@ NOTICES = {
 }
 
 
+# A copyright notice begins with "copyright" and a mark, a year or a place for one, or
+# with a mark and a year. It ends with its paragraph, or before words that open a licence.
+# Neither depends on where lines end.
+_YEAR = r"(?:(?:19|20)[0-9]{2}\b|[<\[{(]?\s*(?:yyyy|year)\b)"
+_NOTICE = (
+    rf"(?s)(?:\bcopyright\s*(?:\(c\)|©|,?\s*{_YEAR})|(?:\(c\)|©)\s*{_YEAR}).*?"
+    r"(?=\n\s*\n|\z|\b(?:permission\s+(?:is|to)|redistribution\s+and|licensed\s+under|everyone\s+is\s+permitted"
+    r"|this\s+(?:program|software|library|work|file|license|licence|is)|all\s+rights\s+reserved|released\s+under)\b)"
+)
+
+
 def canonical(text: Column) -> Column:
-    """The text in lower case without copyright lines and punctuation, in one spelling, with single spaces."""
-    lines = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b(?! (?:notice|holder|owner))|\(c\)|©).*$", "")
-    words = F.concat(F.lit(" "), F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
+    """The text in lower case without copyright notices and punctuation, in one spelling, with single spaces."""
+    rest = F.regexp_replace(F.regexp_replace(F.lower(text), _NOTICE, " "), r"\ball\s+rights\s+reserved\b", " ")
+    words = F.concat(F.lit(" "), F.regexp_replace(rest, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for spelling, used in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(used))
     return F.trim(words)
@@ -76,7 +87,11 @@ def known_licences(spark: SparkSession) -> DataFrame:
     """
     rows = [(name, notice) for name, notices in NOTICES.items() for notice in notices]
     folder = files("pitwall.llm").joinpath("licence_texts")
-    rows += [(f.name.removesuffix(".txt").partition("+")[0], f.read_text("utf-8")) for f in sorted(folder.iterdir(), key=lambda f: f.name)]
+    for file in sorted(folder.iterdir(), key=lambda f: f.name):
+        name, text = file.name.removesuffix(".txt").partition("+")[0], file.read_text("utf-8")
+        title, _, body = text.partition("\n\n")
+        # Short licences are often copied without their title, or with "The" before it.
+        rows += [(name, text), *([(name, body), (name, f"The {title} ({name})\n\n{body}")] if len(title) < 40 else [])]
     listed = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in rows])
     return spark.range(1).select(F.inline(listed))
 

@@ -140,4 +140,5 @@ def target_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled as good: doc_id, n_tokens, both losses and their difference."""
     good = _table(spark, folder, "labels").where("quality = 1")
     # The tokenizer has 49,408 ids; its last one ends a text.
-    return domain_scores(_table(spark, folder, "documents"), good, _tokenizer("word_bpe_49k.json"), 49_408, 49_407)
+    docs = _table(spark, folder, "documents")
+    return domain_scores(docs, good, _tokenizer("word_bpe_49k.json"), 49_408, 49_407, long_list=True)

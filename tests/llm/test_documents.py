@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
+import textwrap
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -178,20 +180,44 @@ def test_common_licences_are_known_in_full(spark):
     assert {r.doc_id: r.licence for r in find_licences(docs, known).collect()} == {n: name for n, _, name in rows}
 
 
-def test_domain_losses_equal_plain_counts(spark, monkeypatch):
+def _paragraphs(text: str, width: int) -> str:
+    wrapped = (textwrap.fill(" ".join(p.split()), width, break_on_hyphens=False, break_long_words=False) for p in re.split(r"\n\s*\n", text))
+    return "\n\n".join(wrapped)
+
+
+def test_licences_are_found_whatever_their_line_ends(spark):
+    known = known_licences(spark)
+    full = sorted({(r.licence, r.text) for r in known.collect() if len(r.text) > 500})
+    rows = [(licence, _paragraphs(text, width)) for licence, text in full for width in (60, 100, 10**9)]
+    mit = next(text for licence, text in full if licence == "MIT")
+    body = mit[mit.index("Permission") :]
+    notices = ["Copyright (c) 2019-2021 Ann Example and\nothers\n", "© 2020 Example GmbH. All rights reserved. ", "Copyright 1999, A. B.\n(c) 2003 C. D.\n\n"]
+    rows += [("MIT", notice + body) for notice in notices]
+    rows += [("MIT", "MIT License\n\n" + notice + body) for notice in notices]
+    docs = spark.createDataFrame([(n, text) for n, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in find_licences(docs, known).collect()}
+    assert [found[n] for n in range(len(rows))] == [licence for licence, _ in rows]
+
+
+@pytest.mark.parametrize("frequent, block", [(1, 400), (20, 1000), (1024, 1 << 20)])
+def test_domain_losses_equal_plain_counts_without_the_document_itself(spark, monkeypatch, frequent, block):
     monkeypatch.setattr(domains, "PART_TOKENS", 500)  # so that the model has several parts
+    monkeypatch.setattr(domains, "FREQUENT", frequent)
+    monkeypatch.setattr(domains, "BLOCK_TOKENS", block)
     texts, end, vocabulary = [*_random_texts(40, 3), "", PROSE], 49_407, 49_408
     tokenizer = Tokenizer.from_file(WORD)
     ids = [[end, *tokenizer.encode(t, add_special_tokens=False).ids, end] for t in texts]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     found = {r.doc_id: r for r in domain_scores(docs, docs.where("doc_id < 9"), WORD, vocabulary, end).collect()}
     assert len(found) == len(texts)
-    size = sum(len(i) - 1 for i in ids[:9])
+    target_size = sum(len(i) - 1 for i in ids[:9])
     for name, counted in (("target_loss", ids[:9]), ("background_loss", ids)):
-        scale = size / sum(len(i) - 1 for i in counted)
-        single = Counter(token for i in counted for token in i[1:])
-        pairs = Counter(pair for i in counted for pair in zip(i[:-1], i[1:], strict=True))
+        scale = target_size / sum(len(i) - 1 for i in counted)
         for n, i in enumerate(ids):
+            others = [other for m, other in enumerate(counted) if m != n]
+            size = scale * sum(len(other) - 1 for other in others)
+            single = Counter(token for other in others for token in other[1:])
+            pairs = Counter(pair for other in others for pair in zip(other[:-1], other[1:], strict=True))
             loss = 0.0
             for a, b in zip(i[:-1], i[1:], strict=True):
                 alone = (scale * single[b] + 1) / (size + vocabulary)
