@@ -10,8 +10,8 @@ element that holds every part found. Links, emphasis and other elements
 within a line count as tags of the block they are in.
 
 Elements that never hold an article (menus, footers, forms, adverts, reader
-comments and the like) are left out first, by tag or by the words of their
-class, id and role.
+comments and the like) are left out first, by tag or by a class, id or role that
+says so as a whole.
 """
 
 from __future__ import annotations
@@ -24,14 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>", re.S)
+# A quote holds a value only after "="; elsewhere it is a stray character of the tag.
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+)>""", re.S)
 _NAMED = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.I)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup, or never text of the page.
-OPAQUE = frozenset("script style title textarea noscript template iframe svg math object canvas video audio".split())
+OPAQUE = frozenset(
+    "script style title textarea noscript template iframe svg object canvas video audio"
+    " annotation annotation-xml".split()
+)
 #: Elements that never belong to an article.
 APART = frozenset("head nav footer aside form button select dialog menu".split())
 #: Elements that begin and end a block of text.
@@ -39,13 +43,21 @@ BLOCKS = frozenset(
     "html body main article section header hgroup div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody"
     " tfoot tr blockquote pre figure figcaption address details summary fieldset center hr".split()
 )
-#: Words in a class, id or role that mark an element as no part of the article.
+#: Words for what is no part of an article. A class, id or role marks such an element if it
+#: has one of them and otherwise only words for any part of a page: "related-posts" does,
+#: "related-work" does not.
 NOISE = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent"
     " gdpr notice notices alert comment comments disqus respond replies sidebar related recommended recommendations"
     " share sharing social menu nav navbar navigation breadcrumb breadcrumbs footer subscribe subscription newsletter"
     " signup login popup modal overlay widget pagination pager toolbar masthead search".split()
 )
+PARTS = frozenset(
+    "area bar block body bottom box btn buttons center col column container content entry fixed form global group header"
+    " inline inner items left link links list main outer page panel post posts primary region right row secondary"
+    " section site sticky text top unit wrap wrapper".split()
+)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _KEPT_WHOLE = frozenset(("html", "body", "main", "article"))
 #: What an opening tag closes if it is still open, up to the elements that hold it.
 _CLOSES = {
@@ -59,6 +71,12 @@ _CLOSES = {
 _ENDS_PARAGRAPH = ({"p"}, {"td", "th", "table", "li", "div", "article", "section", "body"})
 
 
+def _is_noise(name: str) -> bool:
+    """Whether a whole class, id or role names something that is no part of an article."""
+    words = {word.lower() for word in _NAME_WORDS.findall(name)}
+    return not words.isdisjoint(NOISE) and words <= NOISE | PARTS
+
+
 class _Page:
     """Elements in page order, each with its parent, and the pieces of text with element and block."""
 
@@ -134,8 +152,9 @@ class _Page:
             return False
         if name in APART or (name == "header" and not any(o[0] in ("article", "main") for o in self._open)):
             return True
-        return bool(attributes) and any(
-            word.lower() in NOISE for value in _NAMED.findall(attributes) for word in _NAME_WORDS.findall(value)
+        # Headings often have the words of their title as id.
+        return bool(attributes) and name not in _HEADINGS and any(
+            _is_noise(own) for value in _NAMED.findall(attributes) for own in value.strip("\"'").split()
         )
 
     def _pop(self, names: set[str], holders: set[str]) -> None:

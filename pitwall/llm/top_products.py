@@ -34,7 +34,7 @@ def scaled_integers(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """Vectors as packed 64-bit integers floor(scale * x), with their length: vec_id, vector, length.
 
     Vectors that are null or hold null or non-finite components are left out,
-    as are rows without an id and components too large for 31 bits.
+    as are rows without an id. A component that does not fit in 64 bits is an error.
     """
 
     def convert(batches):
@@ -44,7 +44,9 @@ def scaled_integers(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
                 if vec_id is None or values is None or None in values:
                     continue
                 exact = np.floor(np.asarray(values, np.float64) * scale)
-                if np.isfinite(exact).all() and (np.abs(exact) < 2**31).all():
+                if np.isfinite(exact).all():
+                    if (np.abs(exact) >= 2**63).any():
+                        raise OverflowError(f"vector {vec_id} has a component that does not fit in 64 bits")
                     ids.append(vec_id)
                     vectors.append(exact.astype("<i8").tobytes())
                     lengths.append(float(np.sqrt((exact**2).sum())))
@@ -73,6 +75,18 @@ def _best(query: np.ndarray, vec_id: np.ndarray, score: np.ndarray, k: int):
     return query[kept], vec_id[kept], score[kept]
 
 
+def _products(left: np.ndarray, right: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Inner products of rows, none larger than `most`; an error if one does not fit in 64 bits."""
+    out = np.einsum("ij,ij->i", left, right)
+    # Such products can overflow, so they are computed with integers of any size.
+    for row in np.flatnonzero(most >= 2.0**62):
+        exact = sum(a * b for a, b in zip(left[row].tolist(), right[row].tolist(), strict=True))
+        if abs(exact) >= 2**63:
+            raise OverflowError("an inner product does not fit in 64 bits")
+        out[row] = exact
+    return out
+
+
 def block_products(
     query_ids: np.ndarray,
     queries: np.ndarray,
@@ -107,7 +121,7 @@ def block_products(
         score = np.empty(len(row), np.int64)
         for at in range(0, len(row), 100_000):
             some = slice(at, at + 100_000)
-            score[some] = np.einsum("ij,ij->i", queries[row[some]], vectors[column[some]])
+            score[some] = _products(queries[row[some]], vectors[column[some]], query_size[row[some]] * size[column[some]])
         merged = [np.concatenate(pair) for pair in zip(found, (row, ids[column], score), strict=True)]
         found = _best(*merged, k)
         query, _, best = found

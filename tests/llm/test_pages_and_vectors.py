@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 
@@ -29,6 +31,17 @@ def test_short_parts_of_wrapped_and_sectioned_articles(tag):
     assert main_text(page).split("\n") == ["Title", *long, "Parts", "Bolt", "Nut", "a", "1"]
 
 
+def test_names_and_odd_markup_do_not_cost_article_text():
+    """Headings and sections named after their subject, stray quotes, and formulas within a line."""
+    text = "A sentence of the body that goes on for a while. " * 8
+    page = f"""<body><div class="site-menu">Menu</div><article><h1 id="search">Search</h1><p title="5" tall">{text}</p>
+    <h2 id="related-work">Related work</h2><p>As <math><mi>a</mi><mo>=</mo><mn>1</mn><annotation>a=1</annotation></math> shows.</p>
+    <section id="search-methods"><h2>Methods</h2><p>{text}</p></section><table class="market-share"><tr><td>Share</table>
+    <div class="related-posts">More</div><div id="commentList">Nice</div><ul class="social share-links"><li>Send</ul></article></body>"""
+    body = text.strip()
+    assert main_text(page).split("\n") == ["Search", body, "Related work", "As a=1 shows.", "Methods", body, "Share"]
+
+
 @pytest.mark.parametrize("html", [None, "", " ", "<", "<p", "<script>never closed", "</p></p>", "<!-- open", "<a href='x"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
@@ -60,3 +73,17 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert top_products_of_every(table.limit(0)).count() == 0
     few = spark.createDataFrame(rows[:3], "vec_id long, embedding array<float>")
     assert top_products_of_every(few).count() == 2
+
+
+def test_large_components_take_part_and_too_large_scores_are_an_error(spark):
+    big = [3e6, 2.0**33, 2.0**41, -(2.0**40)]
+    vectors = {0: [1.5, -2.0], 100: [0.0, 3.0], **{n: [x, 0.25] for n, x in enumerate(big, 1)}}
+    table = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {n: [math.floor(x * 1024) for x in v] for n, v in vectors.items()}
+    expected = []
+    for query in (0, 100):
+        scores = sorted((-sum(a * b for a, b in zip(whole[query], v)), n) for n, v in whole.items() if n != query)
+        expected += [(query, rank, n, -score) for rank, (score, n) in enumerate(scores, 1)]
+    assert sorted(map(tuple, top_products_of_every(table).collect())) == expected
+    with pytest.raises(Exception, match="does not fit in 64 bits"):
+        top_products_of_every(table.union(spark.createDataFrame([(200, [2.0**41, 0.0])], table.schema))).collect()
