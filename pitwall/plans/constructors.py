@@ -15,6 +15,7 @@ from pitwall.operators import asof_expand, best_row_per_group, top_k, top_k_per_
 from pitwall.plans.clean import clean_drivers, clean_results
 from pitwall.plans.model import (
     enriched_constructor_standings,
+    entry_seasons,
     old_enough,
     race_wins,
     season_calendar,
@@ -24,10 +25,32 @@ from pitwall.sources import Tables
 
 
 def _wins_by_name(t: Tables, p: Params) -> DataFrame:
+    return t.shared_frame(("wins_by_name", p), lambda: _count_wins(t, p))
+
+
+def _count_wins(t: Tables, p: Params) -> DataFrame:
     wins = race_wins(t, p).where(F.col("constructor").isNotNull())
     return wins.groupBy("year", "constructor").agg(F.count(F.lit(1)).alias("wins"))
 
 
+def share_wins(t: Tables, p: Params) -> None:
+    """Let the wins of these tables come from the sums that the country statistics use.
+
+    On their own, wins are counted from the winning rows alone, which is faster.
+    """
+
+    def build() -> DataFrame:
+        drivers = clean_drivers(t.drivers).select("driverId", "birth_year")
+        names = t.constructors.select(F.col("constructorId").alias("_id"), F.col("name").alias("constructor"))
+        wins = entry_seasons(t, p).where(F.col("wins") > 0).join(drivers, "driverId", "left")
+        wins = wins.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age))
+        # Compared null-safe: a plain comparison would filter the results for this use alone.
+        named = wins.join(names, F.col("constructorId").eqNullSafe(F.col("_id"))).where(F.col("constructor").isNotNull())
+        return named.groupBy("year", "constructor").agg(F.sum("wins").alias("wins"))
+
+    t.shared_frame(("wins_by_name", p), build)
+
+
 def constructor_wins_by_season(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
     """Race wins per season and constructor name, for every name with a win."""
     return _wins_by_name(t, p)

@@ -42,7 +42,7 @@ def final_driver_standings(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
             ["year", "driverId"],
             [("raceId", "desc"), ("points", "desc"), ("wins", "desc"), ("driverStandingsId", "asc")],
             ["raceId", "points", "wins"],
-        )
+        ).where(F.col("raceId").isNotNull())  # always so; with it, uses of names alone share the scan too
         drivers = clean_drivers(t.drivers).select("driverId", "driver", "birth_year")
         named = last.join(drivers, "driverId", "left")
         return named.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age)).select(

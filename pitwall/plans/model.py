@@ -76,24 +76,21 @@ def _enriched_results(t: Tables, p: Params) -> DataFrame:
     )
 
 
-def driver_seasons(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
-    """Race results summed per (year, driverId), with the driver's attributes;
-    driver seasons failing the age rule removed.
+def entry_seasons(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Race results summed per (year, driverId, constructorId): points, wins,
+    podiums and entries (result rows, repeats included).
 
-    The age rule and the driver's nationality and name only depend on the
-    driver season, so results are aggregated (partially, inside each task)
-    before the driver join, which then handles one row per driver season
-    instead of one per result. Columns: year, driverId, driver, nationality,
-    points, wins, podiums, entries (result rows, repeats included).
+    Every analysis built on this asks for all of these sums, even if it shows
+    one: otherwise Spark would drop the others and read the results once more.
     """
 
     def build() -> DataFrame:
         races = selected_races(t, p).select("raceId", "year")
         pos = F.col("position")
-        per_season = (
+        sums = (
             clean_results(t.results)
             .join(races, "raceId")
-            .groupBy("year", "driverId")
+            .groupBy("year", "driverId", "constructorId")
             .agg(
                 F.sum("points").alias("points"),
                 F.count_if(pos == 1).alias("wins"),
@@ -101,8 +98,30 @@ def driver_seasons(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
                 F.count(F.lit(1)).alias("entries"),
             )
         )
-        drivers = clean_drivers(t.drivers).select("driverId", "driver", "nationality", "birth_year")
-        joined = per_season.join(drivers, "driverId", "left")
+        return sums.where((F.col("points") + F.col("wins") + F.col("podiums") + F.col("entries")).isNotNull())
+
+    return t.shared_frame(("entry_seasons", p), build, keep=True)
+
+
+def driver_seasons(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """Race results summed per (year, driverId), with the driver's attributes;
+    driver seasons failing the age rule removed.
+
+    The age rule and the driver's nationality and name only depend on the
+    driver season, so results are aggregated (partially, inside each task)
+    before the driver join, which then handles one row per driver season
+    instead of one per result. Columns: year, driverId, driver, nationality,
+    points, wins, podiums, entries (result rows, repeats included).
+    """
+
+    def build() -> DataFrame:
+        sums = [F.sum(c).alias(c) for c in ("points", "wins", "podiums", "entries")]
+        per_season = entry_seasons(t, p).groupBy("year", "driverId").agg(*sums)
+        drivers = clean_drivers(t.drivers).select(
+            F.col("driverId").alias("_id"), "driver", "nationality", "birth_year"
+        )
+        # Compared null-safe: a plain comparison would filter the results for some uses alone.
+        joined = per_season.join(drivers, F.col("driverId").eqNullSafe(F.col("_id")), "left")
         return joined.where(old_enough(F.col("year"), F.col("birth_year"), p.min_age)).select(
             "year", "driverId", "driver", "nationality", "points", "wins", "podiums", "entries"
         )

@@ -19,6 +19,7 @@ from pitwall.operators import ordered_list, sorted_map
 from pitwall.plans.constructors import (
     constructor_rank_progression,
     constructor_wins_per_season,
+    share_wins,
     top_constructors,
 )
 from pitwall.plans.countries import country_stats_per_season, country_stats_total, top_driver_per_country
@@ -189,6 +190,7 @@ def _json(df: DataFrame, key: str, order: int) -> DataFrame:
 
 def report_parts(t: Tables, p: Params = DEFAULT_PARAMS) -> list[tuple[str, DataFrame]]:
     """The twelve report keys, in document order, each a one-row DataFrame."""
+    share_wins(t, p)
     years = years_array(t, p)
     return [
         ("years", years),

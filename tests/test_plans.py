@@ -91,6 +91,7 @@ def _final_scans(df, table: str) -> int:
         ("constructor_rank_progression", "constructor_standings"),
         ("coercion_audit", "results"),
         ("coercion_audit", "/driver_standings"),
+        ("report_document", "/results"),
     ],
 )
 def test_facts_are_read_once(spark, sf0001, name, table):
