@@ -35,7 +35,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows without an id cannot be told apart and stay.
+    Rows without an id cannot be told apart and stay. Rows that share an id are one
+    document, so they stay or go together.
     """
     groups = near_duplicates(docs)
     extra = stored(groups.where("doc_id <> class_id").select("doc_id").distinct(), "extra_copies")
