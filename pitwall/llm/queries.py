@@ -18,7 +18,6 @@ from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.packing import pack, token_pieces
 from pitwall.llm.quality import fit_quality
 from pitwall.llm.repeated_passages import without_repeated_passages
-from pitwall.llm.spot_signatures import fingerprint, length_class, likeness, with_next, with_signatures
 from pitwall.llm.top_products import top_products_of_every
 from pitwall.llm.toxicity import fit_toxicity
 from pitwall.llm.training import TextScorer, held_out, score_column
@@ -110,32 +109,6 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     return find_licences(_table(spark, folder, "documents"), known_licences(spark))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint every document, an edited copy of it, and compare both and its neighbour.
-
-    The edited copy has its last half replaced by the start of the next document.
-    Columns: doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next, length_class.
-    """
-    docs = _table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = with_next(with_signatures(docs, "text", "own"), "doc_id", ["text", "own"])
-    size = F.length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    docs = docs.select("doc_id", size.cast("long").alias("n_chars"), edited.alias("edited"), "own", "next_own")
-    docs = with_signatures(docs, "edited", "changed")
-    return docs.select(
-        "doc_id",
-        "n_chars",
-        F.sha2("edited", 256).alias("edited_sha256"),
-        fingerprint(F.col("own")).alias("fingerprint"),
-        fingerprint(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"),
-        likeness(F.col("own"), F.col("next_own")).alias("near_next"),
-        length_class(F.col("own")).alias("length_class"),
-    )
-
-
 def target_domain_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much each document reads like those labelled as good: doc_id, n_tokens, both losses and their difference."""
     good = _table(spark, folder, "labels").where("quality = 1")

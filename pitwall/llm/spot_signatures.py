@@ -56,6 +56,38 @@ def likeness(left: Column, right: Column, least: float = 0.0) -> Column:
     return F.when(small < large * least, F.lit(0.0)).otherwise(shared / (F.size(left) + F.size(right) - shared))
 
 
+def similar_sets(rows: DataFrame, key: str, signature: str, least: float = 0.8) -> DataFrame:
+    """Pairs of different signature sets with a likeness of at least `least`: left, right, likeness.
+
+    Rows with equal sets are one, under their smallest key; `left` is smaller than
+    `right`. Rows without a key or a set take no part.
+
+    Two sets so alike are in the same or in neighbouring length classes, and share one
+    of the few signatures that are rarest in each of them. Only sets that meet so, and
+    whose sizes allow the likeness, are compared.
+    """
+    sets = rows.where(F.col(key).isNotNull() & F.col(signature).isNotNull())
+    sets = sets.groupBy(F.col(signature).alias("own")).agg(F.min(key).alias("id"))
+    spots = sets.select("id", F.size("own").alias("size"), length_class(F.col("own"), least).alias("class"), F.explode("own").alias("spot"))
+    common = spots.groupBy("spot").agg(F.count("*").alias("sets"))
+    rarest = F.row_number().over(Window.partitionBy("id").orderBy("sets", "spot"))
+    # As many signatures as one set may lack of the other, and one more. Rounding must not cost one.
+    needed = F.col("size") - F.ceil(F.col("size") * F.lit(least) - F.lit(1e-9)) + 1
+    index = spots.join(common, "spot").withColumn("place", rarest).where(F.col("place") <= needed)
+    smaller = index.select("spot", "class", F.col("id").alias("a"), F.col("size").alias("a_size"))
+    larger = index.select(
+        "spot", F.explode(F.array(F.col("class"), F.col("class") - 1)).alias("class"), F.col("id").alias("b"), F.col("size").alias("b_size")
+    )
+    fits = (F.col("a_size") >= F.col("b_size") * F.lit(least) - F.lit(1e-9)) & (
+        (F.col("a_size") < F.col("b_size")) | ((F.col("a_size") == F.col("b_size")) & (F.col("a") < F.col("b")))
+    )
+    met = smaller.join(larger, ["spot", "class"]).where(fits).select("a", "b").distinct()
+    met = met.join(sets.select(F.col("id").alias("a"), F.col("own").alias("a_own")), "a")
+    met = met.join(sets.select(F.col("id").alias("b"), F.col("own").alias("b_own")), "b")
+    compared = met.withColumn("likeness", likeness(F.col("a_own"), F.col("b_own"))).where(F.col("likeness") >= least)
+    return compared.select(F.least("a", "b").alias("left"), F.greatest("a", "b").alias("right"), "likeness")
+
+
 def with_next(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Add `next_<column>`: the value in the row with the next larger key, and in the last row that of the first.
 

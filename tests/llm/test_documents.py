@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 import random
@@ -22,7 +23,7 @@ from pitwall.llm.domain_scores import domain_scores
 from pitwall.llm.licences import find_licences, known_licences
 from pitwall.llm.near_duplicates import near_duplicates
 from pitwall.llm.quality import fit_quality
-from pitwall.llm.spot_signatures import with_next, with_signatures
+from pitwall.llm.spot_signatures import similar_sets, with_next, with_signatures
 from pitwall.llm.toxicity import fit_toxicity
 from tests.llm.conftest import PROSE, TEXTS
 
@@ -158,6 +159,24 @@ def test_signatures_and_next_rows(odd_docs, no_docs):
     assert with_next(with_signatures(no_docs, "text", "own"), "doc_id", ["own"]).count() == 0
 
 
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_similar_sets_equal_comparing_all_pairs(spark, least):
+    rng = random.Random(8)
+    sets = [sorted(rng.sample(range(60), rng.randint(1, 30))) for _ in range(40)]
+    for own in sets[:30]:  # near copies and equal ones
+        sets += [sorted({*own[rng.randint(0, 3) :], *rng.sample(range(60, 90), rng.randint(0, 3))} or {1}) for _ in range(3)]
+    first: dict[tuple, int] = {}
+    for n, own in enumerate(sets):
+        first.setdefault(tuple(own), n)
+    expected = {}
+    for (a, n), (b, m) in itertools.combinations(first.items(), 2):
+        if (alike := len({*a} & {*b}) / len({*a} | {*b})) >= least:
+            expected[min(n, m), max(n, m)] = pytest.approx(alike)
+    df = spark.createDataFrame([*enumerate(sets), (None, [1]), (999, None)], "id long, own array<int>")
+    got = similar_sets(df, "id", "own", least).collect()
+    assert len(got) == len(expected) > 30 and {(r.left, r.right): r.likeness for r in got} == expected
+
+
 def test_licences_are_found_in_any_form(spark, odd_docs, no_docs):
     known = known_licences(spark)
     mit = next(r.text for r in known.collect() if r.licence == "MIT" and len(r.text) > 500)
