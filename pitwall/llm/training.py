@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -56,8 +58,18 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: in
     return LabelledTexts(texts, np.asarray(table["_label"], dtype=np.int64) == 1, float(share or 0.0))
 
 
+def _release_memory() -> None:
+    """Return the memory of a finished fit to the system. The C library would keep it while Spark's driver runs."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # GNU systems have it
+    if trim:
+        trim(0)
+
+
 def score_column(spark: SparkSession, model: TextScorer, text: Column | str = "text") -> Column:
     """The model's score of every text; null texts count as empty."""
+    _release_memory()
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
