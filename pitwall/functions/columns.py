@@ -38,9 +38,9 @@ def to_number(c: Column | str) -> Column:
     """Text read as a finite double; null when missing, empty, non-numeric,
     NaN or infinite."""
     c = _col(c)
-    d = F.when(F.translate(c, _NOT_DECIMAL, "") == c, c.try_cast("double"))
-    # NaN compares above every number in Spark, so this drops NaN and +-inf. A
-    # cell with the missing mark is no number either.
+    # Failed casts are slow, so the many cells with a missing mark are not tried.
+    d = F.when(~c.contains(MISSING_MARK) & (F.translate(c, _NOT_DECIMAL, "") == c), c.try_cast("double"))
+    # NaN compares above every number in Spark, so this drops NaN and +-inf.
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
@@ -49,7 +49,8 @@ def to_int(c: Column | str) -> Column:
     c = _col(c)
     d = to_number(c)
     # Nearly all cells are plain digits and never reach the second reading.
-    return F.coalesce(c.try_cast("int"), F.when(d == F.rint(d), d.try_cast("int")))
+    whole = F.coalesce(c.try_cast("int"), F.when(d == F.rint(d), d.try_cast("int")))
+    return F.when(~c.contains(MISSING_MARK), whole)
 
 
 def is_unreadable(c: Column | str) -> Column:
