@@ -5,8 +5,8 @@ folders of part files). Analyses read the whole tables lazily and return the
 plan of their result, so nothing runs until the caller acts on it. The
 exceptions do their work when called and return what they wrote: the store,
 archive, report-file and stream jobs, `driver_career_totals`, which checkpoints
-its range-partitioned rows to number them, and `driver_car_ratings`, which
-solves for the ratings step by step.
+its range-partitioned rows to number them, and `driver_car_ratings` and
+`teammate_links`, which work step by step.
 """
 
 from __future__ import annotations
@@ -106,8 +106,11 @@ def driver_history(
 
 driver_rank_progression = _job(drivers.driver_rank_progression)
 teammate_duels = _job(duels.teammate_duels)
+teammate_links = _job(duels.teammate_links)
 driver_car_ratings = _job(ratings.driver_car_ratings)
 standings_from_results = _job(championships.standings_from_results)
+rescored_champions = _job(championships.rescored_champions)
+unexplained_points = _job(championships.unexplained_points)
 
 # Constructors
 constructor_wins_per_season = _job(constructors.constructor_wins_per_season)

@@ -20,17 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.session import fresh_folder
-
-
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    """The same rows read from a table written below `spark.checkpoint.dir`.
-
-    Without it, each step would compute all steps before it again.
-    """
-    folder = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+from pitwall.session import stored
 
 
 def _unit_sums(cells: DataFrame, vector: DataFrame, unit: str, setting: Sequence[str]) -> DataFrame:
@@ -69,14 +59,14 @@ def crossed_effects(
     if penalty <= 0:
         raise ValueError("the penalty must be above 0")
     known = observations.dropna(subset=[unit, *setting, value])
-    cells = _stored(
+    cells = stored(
         known.groupBy(unit, *setting).agg(
             F.count(F.lit(1)).cast("double").alias("n"), F.sum(value).cast("double").alias("total")
         ),
         "effect_cells",
     )
     lam = F.lit(float(penalty))
-    units = _stored(
+    units = stored(
         cells.groupBy(unit).agg(F.sum("n").alias("unit_n"), F.sum("total").alias("unit_total")), "effect_units"
     )
     # The right side, and the system's diagonal to scale the steps with.
@@ -87,7 +77,7 @@ def crossed_effects(
         (F.sum("n") + lam - F.sum(F.col("n") * F.col("n") / (F.col("unit_n") + lam))).alias("m"),
     )
     state = state.withColumn("x", F.lit(0.0)).withColumn("p", F.col("r") / F.col("m"))
-    state = _stored(state, "effect_steps")
+    state = stored(state, "effect_steps")
     first = state.agg(F.sum("r"), F.sum(F.col("r") * F.col("r") / F.col("m"))).first()
     base_m = units.agg(F.sum(F.col("unit_n") * lam / (F.col("unit_n") + lam))).first()[0]
     if base_m is None:
@@ -97,7 +87,7 @@ def crossed_effects(
     base_p = base_r / base_m
     size = start = first[1] + base_r**2 / base_m
     while size > start * tolerance**2:
-        step = _stored(_product(cells, units, state, base_p, unit, setting, penalty), "effect_steps")
+        step = stored(_product(cells, units, state, base_p, unit, setting, penalty), "effect_steps")
         q, p, r, m = (F.col(c) for c in "qprm")
         sums = step.agg(F.sum(q), F.sum(p), F.sum(p * q), F.sum(r * q / m), F.sum(q * q / m), F.sum(r * r / m)).first()
         base_q = sums[0] - penalty * sums[1]

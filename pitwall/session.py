@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "pitwall", **conf: str) -> SparkSession:
@@ -50,3 +50,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder path below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/pitwall/{purpose}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows read from a table written below `spark.checkpoint.dir`.
+
+    Without it, each step of a loop would compute all steps before it again.
+    """
+    folder = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

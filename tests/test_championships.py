@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pitwall import jobs
 from pitwall.operators.effects import crossed_effects
 from pitwall.plans import championships, charts, duels, ratings
 from tests.builders import constructor_standing, driver, driver_standing, race, result, tables
@@ -123,3 +124,84 @@ def test_ratings_tell_drivers_from_cars_and_ignore_repeats_and_scale(spark):
     assert got[2].rating > got[1].rating and got[3].driver is None and got[1].results == 12
     again = rated([*doubled, *doubled[:5]])
     assert {k: r.rating for k, r in again.items()} == pytest.approx({k: r.rating for k, r in got.items()})
+
+
+def test_champions_under_other_scoring_systems(spark):
+    places = {1: ["1", "1", "\\N"], 2: ["2", "2", "2"], 3: ["3", "11", "1"]}
+    results = [
+        result(10 * driver_id + i, i + 1, driver_id, 7, place, "3" if driver_id == 3 else "1")
+        for driver_id, own in places.items()
+        for i, place in enumerate(own)
+    ]
+    t = tables(spark, races=[_race(i, 1960, i) for i in (1, 2, 3)], drivers=[driver(1)], results=[*results, results[0]])
+    one = "Ann Driver1"
+    # Driver 2 has three second places; driver 1 two wins; the recorded points favour driver 3.
+    assert _rows(championships.rescored_champions(t)) == [
+        (1960, 1, 1950, 2, None, 18, 0, 3), (1960, 1, 1961, 1, one, 18, 2, 3), (1960, 1, 1991, 1, one, 20, 2, 3),
+        (1960, 1, 2003, 2, None, 24, 0, 3), (1960, 1, 2010, 2, None, 54, 0, 3),
+    ]
+
+
+def test_unexplained_points_compare_standings_with_the_results_between(spark):
+    results = [
+        result(1, 1, 1, 7, "1", "10"), result(2, 2, 1, 7, "2", "6"), result(3, 3, 1, 7, "9", "abc"), result(4, 1, 2, 7, "2", "6"),
+    ]
+    standings = [
+        # Driver 1 has no standing after race 2, and a sprint's 3 points after race 3.
+        driver_standing(1, 1, 1, "10"), driver_standing(2, 3, 1, "19"), driver_standing(3, 3, 1, "\\N"),
+        driver_standing(4, 1, 2, "6"), driver_standing(5, 2, 2, "5"), driver_standing(6, 99, 2, "50"),
+    ]
+    t = tables(
+        spark, races=[_race(i, 1990, i) for i in (1, 2, 3)],
+        results=[*results, results[2]], driver_standings=[*standings, standings[2]],
+    )
+    assert _rows(championships.unexplained_points(t)) == [
+        (1990, 1, 2, 2, -1.0, 0.0, -1.0, 0), (1990, 1, 3, 1, 9.0, 6.0, 3.0, 2),
+    ]
+
+
+def _chains(entries, root):
+    """Group, steps and via of every driver by plain breadth-first search."""
+    mates = {}
+    for crew in entries.values():
+        for one in crew:
+            mates.setdefault(one, set()).update(crew - {one})
+
+    def search(start):
+        steps, queue = {start: 0}, [start]
+        for one in queue:
+            for other in mates[one] - steps.keys():
+                steps[other] = steps[one] + 1
+                queue.append(other)
+        return steps
+
+    groups = {}
+    for one in sorted(mates):
+        if one not in groups:
+            groups.update(dict.fromkeys(search(one), one))
+    steps = search(root) if root in mates else {}
+    via = {one: min((m for m in mates[one] if steps[m] == n - 1), default=None) for one, n in steps.items()}
+    return {(one, groups[one], steps.get(one), via.get(one)) for one in mates}
+
+
+@pytest.mark.parametrize("root", [5, 40, 99])
+def test_teammate_links_follow_chains_of_any_length(spark, root):
+    # A chain of twelve drivers, a crew of four, a pair apart, a driver alone; driver 99 never raced.
+    crews = [{i, i + 1} for i in range(1, 12)] + [{5, 20, 21, 22}, {22, 12}, {40, 41}, {50}]
+    results = [result(100 * r + d, r, d, 7, "1", "1") for r, crew in enumerate(crews, 1) for d in crew]
+    t = tables(
+        spark, races=[_race(r, 2010, r) for r in range(1, len(crews) + 1)],
+        results=[*results, results[0]], driver_standings=[driver_standing(1, 1, root, "9"), driver_standing(2, 1, 1, "3")],
+    )
+    found = {(r.driverId, r.group_id, r.steps, r.via) for r in duels.teammate_links(t).collect()}
+    assert found == _chains(dict(enumerate(crews)), root)
+
+
+def test_teammate_links_equal_a_plain_search_of_the_results(spark, sf001):
+    entries = {}
+    for row in jobs.enriched_results(spark, sf001).select("raceId", "constructorId", "driverId").collect():
+        entries.setdefault((row[0], row[1]), set()).add(row[2])
+    root = jobs.driver_career_totals(spark, sf001).where("rank = 1").first().driverId
+    rows = jobs.teammate_links(spark, sf001).collect()
+    assert {(r.driverId, r.group_id, r.steps, r.via) for r in rows} == _chains(entries, root)
+    assert len(rows) == len({r.driverId for r in rows})
