@@ -5,8 +5,9 @@ folders of part files). Analyses read the whole tables lazily and return the
 plan of their result, so nothing runs until the caller acts on it. The
 exceptions do their work when called and return what they wrote: the store,
 archive, report-file and stream jobs, `driver_career_totals`, which checkpoints
-its range-partitioned rows to number them, and `driver_car_ratings` and
-`teammate_links`, which work step by step.
+its range-partitioned rows to number them, `driver_car_ratings` and
+`teammate_links`, which work step by step, and the podium forecasts, which fit
+their model first.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pitwall.plans import (
     countries,
     drivers,
     duels,
+    forecasts,
     model,
     ratings,
     report,
@@ -108,6 +110,8 @@ driver_rank_progression = _job(drivers.driver_rank_progression)
 teammate_duels = _job(duels.teammate_duels)
 teammate_links = _job(duels.teammate_links)
 driver_car_ratings = _job(ratings.driver_car_ratings)
+podium_forecast = _job(forecasts.podium_forecast)
+podium_forecast_error = _job(forecasts.podium_forecast_error)
 standings_from_results = _job(championships.standings_from_results)
 rescored_champions = _job(championships.rescored_champions)
 unexplained_points = _job(championships.unexplained_points)
