@@ -4,9 +4,9 @@
 folders of part files). Analyses read the whole tables lazily and return the
 plan of their result, so nothing runs until the caller acts on it. The
 exceptions do their work when called and return what they wrote: the store,
-archive, report-file and stream jobs, `driver_career_totals`, which checkpoints
-its range-partitioned rows to number them, `driver_car_ratings` and
-`teammate_links`, which work step by step, and the podium forecasts, which fit
+archive, driver-page, report-file and stream jobs; `driver_career_totals`, which
+checkpoints its range-partitioned rows to number them; `driver_car_ratings` and
+`teammate_links`, which work step by step; and the podium forecasts, which fit
 their model first.
 """
 
@@ -31,6 +31,7 @@ from pitwall.plans import (
     duels,
     forecasts,
     model,
+    pages,
     ratings,
     report,
     stores,
@@ -171,6 +172,15 @@ def circuit_winners(spark: SparkSession, path: str, params: Params = DEFAULT_PAR
     return charts.circuit_winners(read_tables(spark, path), read_lookup(spark, path, "circuits"), params)
 
 
+def driver_pages(
+    spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS, folder: str | None = None
+) -> DataFrame:
+    """Write one JSON page per driver below `folder` (by default a new one below
+    the checkpoint root) and return the written pages; also reads `circuits`."""
+    made = pages.driver_pages(read_tables(spark, path), read_lookup(spark, path, "circuits"), params)
+    return pages.write_pages(made, folder or fresh_folder(spark, "driver_pages"))
+
+
 def circuit_lap_records(spark: SparkSession, path: str, params: Params = DEFAULT_PARAMS) -> DataFrame:
     """The fastest race lap at each circuit; also reads `circuits`."""
     return charts.circuit_lap_records(read_tables(spark, path), read_lookup(spark, path, "circuits"), params)

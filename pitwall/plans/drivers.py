@@ -232,6 +232,15 @@ def driver_history(t: Tables, p: Params = DEFAULT_PARAMS, driver_id: int | None
     else:
         standing = standing.where(F.col("driverId") == int(driver_id))
         results = results.where(F.col("driverId") == int(driver_id))
+    return _season_rows(standing, results)
+
+
+def driver_histories(t: Tables, p: Params = DEFAULT_PARAMS) -> DataFrame:
+    """The rows of `driver_history` for every driver."""
+    return _season_rows(final_driver_standings(t, p), driver_season_summary(t, p))
+
+
+def _season_rows(standing: DataFrame, results: DataFrame) -> DataFrame:
     standing = standing.select("year", "driverId", "points", "wins")
     results = results.select(
         "year", "driverId", "races", F.col("points").alias("result_points")
