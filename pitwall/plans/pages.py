@@ -13,6 +13,9 @@ from pitwall.plans.drivers import driver_histories
 from pitwall.plans.model import enriched_results
 from pitwall.sources import Tables
 
+#: How many neighbouring driver ids share a folder of pages.
+SHELF_IDS = 100
+
 
 def _listed(rows: DataFrame, name: str, order: list[Column], fields: list[str]) -> DataFrame:
     """Per driver, one list of `fields` in ascending `order`: driverId, `name`."""
@@ -48,19 +51,21 @@ def driver_pages(t: Tables, circuits: DataFrame, p: Params = DEFAULT_PARAMS) ->
 
 
 def write_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Write each page as a JSON object in a folder of its own, and return all pages as written.
+    """Write each page as one line of JSON, and return all pages as written.
 
-    Spark puts the new pages in place when all are written, so a stopped run can
-    be repeated and leaves one page per driver. Pages of drivers who are not in
-    `pages` stay as they are.
+    A shelf is a folder for `SHELF_IDS` neighbouring ids, so shelves stay small
+    however many drivers there are. Spark puts new shelves in place when all are
+    written: a stopped run can be repeated and leaves one page per driver. Shelves
+    without any driver in `pages` stay as they are.
     """
     text = F.to_json(F.struct(*pages.columns), {"ignoreNullFields": "false"}).alias("page")
-    rows = pages.select("driverId", text).repartition("driverId")
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("driverId")
-    writer.text(folder)
+    rows = pages.select(F.floor(F.col("driverId") / SHELF_IDS).alias("shelf"), text).repartition("shelf")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("shelf").text(folder)
     return pages.sparkSession.read.schema(pages.schema).json(folder).select(*pages.columns)
 
 
-def read_page(spark: SparkSession, folder: str, driver_id: int) -> str:
-    """The JSON text of one driver's page, read without looking at any other."""
-    return spark.read.text(f"{folder}/driverId={int(driver_id)}").first().value
+def read_page(spark: SparkSession, folder: str, driver_id: int) -> str | None:
+    """The JSON text of one driver's page, read from its shelf alone; None if it is not there."""
+    shelf = spark.read.text(f"{folder}/shelf={int(driver_id) // SHELF_IDS}")
+    row = shelf.where(F.get_json_object("value", "$.driverId") == str(int(driver_id))).first()
+    return row.value if row else None
