@@ -18,6 +18,21 @@ from pyspark.sql.types import StringType
 
 Order = Sequence[tuple[str, str]]
 
+#: Rows dealt to one task: enough to keep it busy, few enough to hold in memory.
+TASK_ROWS = 500_000
+
+
+def deal_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of `df` dealt by `keys` to tasks of about `TASK_ROWS` rows.
+
+    Grouping by these keys, or by these and more, then takes the same memory in
+    a task however large the table and its files are. Without it, a task that
+    reads a file groups all rows of the file, and the tasks after it are sized
+    by compressed bytes, which hold many more rows of ids than of text. The
+    rows are counted first. All rows of one key go to one task.
+    """
+    return df.repartition(df.count() // TASK_ROWS + 1, *keys)
+
 
 def best_row_per_group(
     df: DataFrame,

@@ -20,16 +20,20 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitwall.operators import best_row_per_group
+from pitwall.operators import best_row_per_group, deal_rows
 from pitwall.sinks.files import FileSystem
 
 _PREFIX = "batch="
 _PART = "_part"
+_NEW = "_new"
+_UNKEYED = "_unkeyed"
 
 
 def _batch_folder(table_path: str, batch_id: int) -> str:
@@ -102,16 +106,22 @@ def merge_batch(
         return False
     part = (partition if partition is not None else F.lit("0")).cast("string")
     columns = batch.columns
-    best = best_row_per_group(batch, keys, prefer, [c for c in columns if c not in keys]).select(*columns)
-    best = best.withColumn(_PART, part)
-    touched = {r[0] for r in best.select(_PART).distinct().collect()}
+    touched = {r[0] for r in batch.select(part.alias(_PART)).distinct().collect()}
     earlier = _latest_partitions(spark, table_path, below=batch_id)
     paths = [earlier[p] for p in sorted(touched) if p in earlier]
-    merged = best
+    rows = batch.select(*columns, F.lit(1).alias(_NEW), F.lit(None).cast("bigint").alias(_UNKEYED))
     if paths:
-        current = spark.read.parquet(*paths).select(*columns).withColumn(_PART, part)
-        kept = current.join(best.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(best)
+        # A key with a null equals no other, so each such row of the table is a group of its own.
+        unkeyed = F.when(reduce(or_, [F.col(k).isNull() for k in keys]), F.monotonically_increasing_id())
+        current = spark.read.parquet(*paths).select(*columns, F.lit(0).alias(_NEW), unkeyed.alias(_UNKEYED))
+        rows = rows.unionByName(current)
+    # Grouped by partition first, the rows are already in the order in which they are written.
+    merged = best_row_per_group(
+        deal_rows(rows, keys).withColumn(_PART, part),
+        [_PART, *keys, _UNKEYED],
+        [(_NEW, "desc"), *prefer],
+        [c for c in columns if c not in keys],
+    ).select(*columns, _PART)
     merged.write.partitionBy(_PART).parquet(_batch_folder(table_path, batch_id))
     return True
 

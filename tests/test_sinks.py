@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from pitwall import jobs
+from pitwall.operators import grouping
 from pitwall.plans.model import enriched_results
 from pitwall.session import fresh_folder
 from pitwall.sinks import (
@@ -91,3 +92,24 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark):
     assert read_merged(spark, table, [1999]) is None
     newest = sorted(p for p in os.listdir(table.replace("file:", "")) if p.startswith("batch="))[-1]
     assert sorted(n for n in os.listdir(os.path.join(table.replace("file:", ""), newest)) if n.startswith("_part=")) == ["_part=2000"]
+
+
+def test_merge_deals_a_long_file_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 1000)
+    source = fresh_folder(spark, "test-merge-source")
+    spark.range(20_000, numPartitions=1).selectExpr("id AS k", "id % 7 AS v").write.parquet(source)
+    table = fresh_folder(spark, "test-merge-tasks")
+    for batch_id in (1, 2):
+        assert merge_batch(table, spark.read.parquet(source), ["k"], [("v", "asc")], batch_id, F.col("k") % 2)
+        merged = read_merged(spark, table)
+        task = F.regexp_extract(F.input_file_name(), r"part-(\d+)", 1)
+        per_task = merged.groupBy(task).count().agg(F.max("count"), F.sum("count")).first()
+        assert per_task[0] < 2000 and per_task[1] == 20_000
+
+
+def test_merge_keeps_rows_whose_key_has_a_null(spark):
+    table = fresh_folder(spark, "test-merge-null-keys")
+    batch = spark.createDataFrame([(1, None, "a"), (1, 2, "b")], "j int, k int, v string")
+    for batch_id in (1, 2, 3):
+        assert merge_batch(table, batch, ["j", "k"], [("v", "asc")], batch_id)
+    assert sorted(r.v for r in read_merged(spark, table).collect()) == ["a", "a", "a", "b"]
