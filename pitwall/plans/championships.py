@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitwall.config import DEFAULT_PARAMS, Params
 from pitwall.functions import to_number
-from pitwall.operators import asof_expand
+from pitwall.operators import asof_expand, deal_rows
 from pitwall.plans.clean import clean_constructor_standings, clean_driver_standings, clean_drivers, dedup_results
 from pitwall.sources import Tables
 
@@ -127,21 +127,23 @@ def unexplained_points(t: Tables, p: Params = DEFAULT_PARAMS, tolerance: float =
     Results and standings are first summed per race and driver; running totals
     over those rows then give every interval without joining the two tables.
     """
-    points = F.coalesce(to_number("points"), F.lit(0.0))
-    bad = to_number("points").isNull()
-    results = t.results.select("resultId", "raceId", "driverId", points.alias("points"), bad.alias("bad"))
-    scored = results.dropDuplicates(["resultId"]).select(
-        "raceId", "driverId", F.col("points").alias("scored"), F.lit(None).cast("double").alias("published"),
-        F.col("bad").cast("bigint").alias("bad_results"), F.lit(0).cast("bigint").alias("bad_standings"),
-    )
-    standings = t.driver_standings.select("driverStandingsId", "raceId", "driverId", points.alias("points"), bad.alias("bad"))
-    published = standings.dropDuplicates(["driverStandingsId"]).select(
-        "raceId", "driverId", F.lit(0.0).alias("scored"), F.col("points").alias("published"),
-        F.lit(0).cast("bigint").alias("bad_results"), F.col("bad").cast("bigint").alias("bad_standings"),
-    )
-    per_race = scored.unionByName(published).groupBy("raceId", "driverId").agg(
-        F.sum("scored").alias("scored"), F.max("published").alias("published"),
-        F.sum("bad_results").alias("bad_results"), F.sum("bad_standings").alias("bad_standings"),
+    number = to_number("points")
+
+    def cells(table: DataFrame, row_id: str, is_result: bool) -> DataFrame:
+        return table.select(
+            "raceId", "driverId", F.lit(is_result).alias("is_result"), F.col(row_id).alias("id"),
+            F.coalesce(number, F.lit(0.0)).alias("points"), number.isNull().alias("bad"),
+        )
+
+    both = cells(t.results, "resultId", True).unionByName(cells(t.driver_standings, "driverStandingsId", False))
+    # Copies of a row share its race and driver, so they meet in one task.
+    once = deal_rows(both, ["raceId", "driverId"]).dropDuplicates(["raceId", "driverId", "is_result", "id"])
+    result = F.col("is_result")
+    per_race = once.groupBy("raceId", "driverId").agg(
+        F.sum(F.when(result, F.col("points")).otherwise(0.0)).alias("scored"),
+        F.max(F.when(~result, F.col("points"))).alias("published"),
+        F.count_if(result & F.col("bad")).alias("bad_results"),
+        F.count_if(~result & F.col("bad")).alias("bad_standings"),
     )
     in_order = Window.partitionBy(*_SEASON, "driverId").orderBy("round", "raceId")
     totals = per_race.join(t.races.select("raceId", "round", *_SEASON), "raceId").select(

@@ -3,11 +3,15 @@ WITH cells AS (
     UNION
     SELECT 'standing', driverStandingsId, raceId, driverId, points FROM driver_standings
 ),
+calendar AS (
+    SELECT raceId, year, seriesId, row_number() OVER (PARTITION BY year, seriesId ORDER BY round, raceId) AS place
+    FROM races
+),
 read_cells AS (
-    SELECT c.kind, c.driverId, s.year, s.seriesId, s.raceId, s.round * 1000000000 + s.raceId AS place,
+    SELECT c.kind, c.driverId, s.year, s.seriesId, s.raceId, s.place,
            coalesce(isfinite(TRY_CAST(c.points AS DOUBLE)) AND NOT contains(c.points, '\N'), false) AS good,
            CASE WHEN good THEN TRY_CAST(c.points AS DOUBLE) ELSE 0 END AS value
-    FROM cells c JOIN races s ON s.raceId = c.raceId
+    FROM cells c JOIN calendar s ON s.raceId = c.raceId
 ),
 published AS (
     SELECT year, seriesId, raceId, place, driverId, max(value) AS points

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pytest
 
 from pitwall import jobs
+from pitwall.operators import grouping
 from pitwall.operators.effects import crossed_effects
 from pitwall.plans import championships, charts, duels, ratings
 from tests.builders import constructor_standing, driver, driver_standing, race, result, tables
@@ -160,6 +163,17 @@ def test_unexplained_points_compare_standings_with_the_results_between(spark):
     ]
 
 
+def test_unexplained_points_deal_long_files_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(grouping, "TASK_ROWS", 100)
+    results = [result(i, i % 20, i, 7, "1", "10") for i in range(1000)]
+    standings = [driver_standing(i, i % 20, i, "12") for i in range(1000)]
+    t = tables(spark, races=[_race(i, 1990, i) for i in range(20)], results=results, driver_standings=standings)
+    found = championships.unexplained_points(t)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[raceId#\d+L, driverId#\d+L\], 21", plan)
+    assert found.where("difference = 2 AND moved = 12").count() == 1000
+
+
 def _chains(entries, root):
     """Group, steps and via of every driver by plain breadth-first search."""
     mates = {}
